@@ -26,6 +26,7 @@ def build_session(master: str = "local[*]", app_name: str = "tessera",
     settings = dict(SESSION_SETTINGS)
     settings["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     settings["spark.ui.enabled"] = "false"
+    settings["spark.ui.showConsoleProgress"] = "false"
     settings.update(extra or {})
     for key, value in settings.items():
         builder = builder.config(key, value)
