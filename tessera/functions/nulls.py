@@ -61,9 +61,14 @@ def mask_null_count(n_columns: int, prefix: str = "_mask") -> Column:
         .cast("int")
 
 
-def mask_names(names: list[str], prefix: str = "_mask") -> Column:
-    """Array of the names whose bit is set, in the given order."""
-    return F.array_compact(F.array(*[F.when(mask_bit(i, prefix), F.lit(n)) for i, n in enumerate(names)]))
+def mask_names(names: list[str], prefix: str = "_mask", order: list[int] | None = None) -> Column:
+    """Array of the names whose bit is set.
+
+    ``names[i]`` belongs to bit i; the array follows ``order`` (bit positions)
+    when given, else bit order.
+    """
+    positions = order if order is not None else range(len(names))
+    return F.array_compact(F.array(*[F.when(mask_bit(i, prefix), F.lit(names[i])) for i in positions]))
 
 
 def pattern_text(names_array: Column) -> Column:
