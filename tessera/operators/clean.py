@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from .. import registry as R
 from ..functions.keys import sha256_key
-from ..functions.nulls import all_of, any_of
 from ..functions.parse import (MEASURE_TYPE, clean_code, lenient_decimal, lenient_whole_number,
                                strict_date, strict_timestamp_ntz)
 
@@ -89,11 +88,12 @@ def unpack_measures(map_col: str, measures: list[str]) -> list[Column]:
 
 
 def has_any_measure(measures: list[str]) -> Column:
-    return any_of([F.col(m).isNotNull() for m in measures])
+    """Some measure is non-null: the first non-null of them exists (all share one type)."""
+    return F.coalesce(*[F.col(m) for m in measures]).isNotNull()
 
 
 def all_measures_null(measures: list[str]) -> Column:
-    return all_of([F.col(m).isNull() for m in measures])
+    return F.coalesce(*[F.col(m) for m in measures]).isNull()
 
 
 def drop_unavailable(typed: DataFrame, keep=R.RETAINED_MEASURES, head=CLEAN_HEAD) -> DataFrame:

@@ -79,12 +79,28 @@ def dimension_covers(source: DataFrame, key_cols: list[str], dim: DataFrame, dim
     return keys.join(dim_keys, key_cols, "left_anti")
 
 
-def multiset_difference(left: DataFrame, right: DataFrame, missing_tag: str, unexpected_tag: str) -> DataFrame:
-    """Rows k times more often on one side appear k times, tagged by side."""
+def row_digest(cols: list[str]) -> Column:
+    """SHA-256 of a row's values (JSON of the named fields), for multiset comparison."""
+    return F.sha2(F.to_json(F.struct(*[F.col(c) for c in cols])), 256)
+
+
+def multiset_difference(left: DataFrame, right: DataFrame, missing_tag: str, unexpected_tag: str,
+                        keep: list[str] | None = None) -> DataFrame:
+    """Rows k times more often on one side appear k times, tagged by side.
+
+    Rows are compared by the digest of all their values.  Both sides are tagged
+    +1 / -1 and summed per (kept columns, digest) in one aggregation -- a single
+    shuffle with map-side combining -- and non-zero sums are expanded back into
+    that many rows.
+    """
     cols = left.columns
-    right = right.select(*cols)
-    return (left.exceptAll(right).withColumn("tag", F.lit(missing_tag))
-                .unionByName(right.exceptAll(left).withColumn("tag", F.lit(unexpected_tag))))
+    keep = keep or cols
+    a = left.select(*keep, row_digest(cols).alias("_digest"), F.lit(1).alias("_side"))
+    b = right.select(*cols).select(*keep, row_digest(cols).alias("_digest"), F.lit(-1).alias("_side"))
+    net = a.unionByName(b).groupBy(*keep, "_digest").agg(F.sum("_side").alias("_net")).where(F.col("_net") != 0)
+    tag = F.when(F.col("_net") > 0, F.lit(missing_tag)).otherwise(F.lit(unexpected_tag))
+    return (net.select(*keep, tag.alias("tag"), F.explode(F.sequence(F.lit(1), F.abs("_net"))).alias("_copy"))
+               .drop("_copy"))
 
 
 def paired_missingness(df: DataFrame, attributes, key: str = "silver_record_id") -> DataFrame:

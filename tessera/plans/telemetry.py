@@ -88,12 +88,17 @@ def cohort_table(clean: DataFrame) -> DataFrame:
 
 
 class Layers:
-    """The lazily derived telemetry layers of one input folder."""
+    """The telemetry layers derived from typed telemetry and labels.
 
-    def __init__(self, spark: SparkSession, folder: str):
+    By default they are derived lazily from the raw input tables of ``folder``;
+    a pipeline passes its written typed tables instead.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str | None, typed: DataFrame | None = None,
+                 labels: DataFrame | None = None):
         self.spark, self.folder = spark, folder
-        self.typed = typed_telemetry(spark, folder)
-        self.labels = typed_labels(spark, folder)
+        self.typed = typed if typed is not None else typed_telemetry(spark, folder)
+        self.labels = labels if labels is not None else typed_labels(spark, folder)
         self.clean, self.audit = clean_tables(self.typed)
         self.mc1 = cohort_table(self.clean)
         self.dim_ssd = D.entity_dimension(self.clean, self.labels)
@@ -115,6 +120,7 @@ GOLD_LAYER = "gold"
 
 
 def read_raw_layer(store: TableStore, name: str) -> DataFrame:
+    store.roll_forward(RAW_LAYER, name)  # never type a half-applied load
     df = store.read(RAW_LAYER, name)
     return df.select(*[F.col(c).cast("date").alias(c) if c == "source_date" else F.col(c) for c in RAW_COLUMNS])
 

@@ -16,6 +16,9 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Wide typed rows (100+ derived columns) make constraint inference blow up in
+    # the optimizer; filters are pushed explicitly instead.
+    "spark.sql.constraintPropagation.enabled": "false",
 }
 
 
@@ -27,6 +30,7 @@ def build_session(master: str = "local[*]", app_name: str = "tessera",
     settings["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     settings["spark.ui.enabled"] = "false"
     settings["spark.ui.showConsoleProgress"] = "false"
+    settings.setdefault("spark.driver.memory", "8g")
     settings.update(extra or {})
     for key, value in settings.items():
         builder = builder.config(key, value)

@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 
 def read_table(spark: SparkSession, folder: str, name: str, columns: list[str] | None = None) -> DataFrame:
     """Read ``<folder>/<name>.parquet``; selecting columns here lets the scan prune."""
+    from ..session import apply_settings
+    apply_settings(spark)
     df = spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
     return df.select(*columns) if columns else df
 
