@@ -16,7 +16,8 @@ from ..operators import profile as P
 from .telemetry import typed_labels, typed_telemetry
 
 SPACE = M.PatternSpace(R.ALL_ATTRIBUTES)
-FILE_YEAR = F.year("source_date")
+def file_year():
+    return F.year("source_date")
 
 # Default measures of the single-measure and two-measure profiles:
 # power-on hours (attribute 9) and power-cycle count (attribute 12), raw values.
@@ -76,7 +77,7 @@ def null_pattern_coverage(spark: SparkSession, folder: str, year: int | None = N
 
 def null_patterns_by_year(spark: SparkSession, folder: str) -> DataFrame:
     df = _measures_view(spark, folder, None, ["model_code", "source_date"]).where(F.col("model_code") == R.TARGET_COHORT)
-    return M.patterns_by_period(df, SPACE, FILE_YEAR.cast("int"))
+    return M.patterns_by_period(df, SPACE, file_year().cast("int"))
 
 
 def paired_null_mismatch_summary(spark: SparkSession, folder: str, year: int | None = None) -> DataFrame:
@@ -84,15 +85,15 @@ def paired_null_mismatch_summary(spark: SparkSession, folder: str, year: int | N
 
 
 def null_concentration_by_year(spark: SparkSession, folder: str) -> DataFrame:
-    return M.null_concentration(_measures_view(spark, folder, None, ["source_date"]), SPACE, FILE_YEAR)
+    return M.null_concentration(_measures_view(spark, folder, None, ["source_date"]), SPACE, file_year())
 
 
 def absent_attributes_by_year(spark: SparkSession, folder: str) -> DataFrame:
-    return M.absent_attributes(_measures_view(spark, folder, None, ["source_date"]), FILE_YEAR)
+    return M.absent_attributes(_measures_view(spark, folder, None, ["source_date"]), file_year())
 
 
 def null_pattern_overlap_years(spark: SparkSession, folder: str) -> DataFrame:
-    return M.pattern_overlap(_measures_view(spark, folder, None, ["source_date"]), SPACE, FILE_YEAR)
+    return M.pattern_overlap(_measures_view(spark, folder, None, ["source_date"]), SPACE, file_year())
 
 
 def leading_pattern_drift(spark: SparkSession, folder: str) -> DataFrame:
@@ -107,7 +108,7 @@ def leading_pattern_sharing(spark: SparkSession, folder: str, year: int | None =
 
 def mc1_schema_stability(spark: SparkSession, folder: str) -> DataFrame:
     df = _measures_view(spark, folder, None, ["model_code", "source_date"])
-    return M.schema_stability(df, SPACE, FILE_YEAR.cast("int"))
+    return M.schema_stability(df, SPACE, file_year().cast("int"))
 
 
 def _labelled(spark, folder, year, days=30):
@@ -208,7 +209,7 @@ def disk_model_conflicts(spark: SparkSession, folder: str, year: int | None = No
 
 def cross_year_disk_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     df = _typed(spark, folder, None, ["disk_id", "model_code", "source_date"])
-    return P.cross_period_conflicts(df, "disk_id", "model_code", FILE_YEAR)
+    return P.cross_period_conflicts(df, "disk_id", "model_code", file_year())
 
 
 GRAIN = ["disk_id", "observation_date", "model_code"]

@@ -93,6 +93,15 @@ def read_text(spark: SparkSession, path: str) -> str | None:
     return "\n".join(lines)
 
 
+def clustered(df: DataFrame, partition_by: list[str] | None) -> DataFrame:
+    """Group rows of one output partition into the same task before a partitioned
+    write, so each partition folder gets one file per task that holds it rather
+    than one file from every task."""
+    if not partition_by:
+        return df
+    return df.repartition(*[F.col(c) for c in partition_by])
+
+
 class TableStore:
     """Layered tables under one root: ``<root>/<layer>/<name>``.
 
@@ -134,7 +143,7 @@ class TableStore:
     def stage(self, df: DataFrame, layer: str, name: str, run_id: str,
               partition_by: list[str] | None = None) -> str:
         path = f"{self.table_dir(layer, name)}/runs/{run_id}"
-        writer = df.write.mode("overwrite")
+        writer = clustered(df, partition_by).write.mode("overwrite")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
@@ -150,7 +159,7 @@ class TableStore:
         """Full refresh of an incrementally maintained table into a fresh folder."""
         self.roll_forward(layer, name)
         path = f"{self.table_dir(layer, name)}/data-{uuid.uuid4().hex}"
-        writer = df.write.mode("overwrite")
+        writer = clustered(df, partition_by).write.mode("overwrite")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
@@ -177,7 +186,7 @@ class TableStore:
         """
         self.roll_forward(layer, name)
         pending = f"{self.table_dir(layer, name)}/_pending/{uuid.uuid4().hex}"
-        df.write.mode("overwrite").partitionBy(partition_col).parquet(pending)
+        clustered(df, [partition_col]).write.mode("overwrite").partitionBy(partition_col).parquet(pending)
         ready = json.dumps({"partition": partition_col, "schema": json.loads(df.schema.json())})
         write_text(self.spark, f"{pending}/_READY", ready)
         self._apply_pending(layer, name, pending, ready)

@@ -76,6 +76,18 @@ def load_new_files(spark: SparkSession, store: TableStore, trips: DataFrame, led
             .orderBy("source_file").collect()]
     run_time = run_time or now_utc()
     appended, failed = [], []
+    if not todo:
+        return spark.createDataFrame([], LEDGER_SCHEMA), failed
+    try:  # fast path: every new file in one job; per-file loads only when it fails
+        batch = with_lineage(trips.where(F.col("source_file").isin(*todo)), loaded_at=run_time)
+        store.merge_partitions(batch, layer, name, "_source_file")
+        counts = {r[0]: r[1] for r in store.read(layer, name).where(F.col("_source_file").isin(*todo))
+                  .groupBy("_source_file").count().collect()}
+        rows = [(f, _year(f), _month(f), run_time, counts.get(f, 0), SUCCESS) for f in todo]
+        store.append(spark.createDataFrame(rows, LEDGER_SCHEMA), layer, ledger_name)
+        return spark.createDataFrame(rows, LEDGER_SCHEMA), failed
+    except Exception:
+        pass
     for f in todo:
         try:
             count = load_file(store, trips, f, run_time, layer, name)
