@@ -49,7 +49,8 @@ def fold_batches(rows: DataFrame, key: list[str] = RECORD_KEY, ts: str = "ingest
     gives the same state as upserting them into it, and re-applying batches that
     are already folded in changes nothing.
     """
-    rows = rows.dropDuplicates(key + [ts])
+    # one exchange on the key serves both the copy removal and the window
+    rows = rows.repartition(*key).dropDuplicates(key + [ts])
     by_key = Window.partitionBy(*key)
     last_ts = F.max(ts).over(by_key)
     last_hash = F.max_by(F.col(hash_col), F.col(ts)).over(by_key)
