@@ -181,43 +181,35 @@ def merge_typed(store: TableStore, raw_layer: DataFrame, name: str, typer,
     Only raw rows with ``ingested_at`` strictly above the typed table's maximum
     ``bronze_ingested_at`` are typed; they replace rows with the same key.  A
     change of the typed schema fails the run; ``full_refresh`` rebuilds from the
-    whole raw layer.
+    whole raw layer.  The table is partitioned by the month of ``partition_col``
+    (a key's month never changes: it comes from the file name), and an increment
+    rewrites only the months it touches.
     """
-    part = [partition_col] if partition_col else None
-    exists = store.exists(TYPED_LAYER, name)
-    if full_refresh or not exists:
-        data = typer(raw_layer)
-        if part is None:
-            data = data.withColumn("_part", F.lit(0))
-        store.replace_all(data, TYPED_LAYER, name, part or ["_part"])
-        return read_typed(store, name, typer(raw_layer).columns)
-    target = read_typed(store, name, None)
+    columns = typer(raw_layer.limit(0)).columns
+
+    def with_part(df: DataFrame) -> DataFrame:
+        part = F.date_format(F.col(partition_col), "yyyy-MM") if partition_col else F.lit("all")
+        return df.withColumn("_part", F.coalesce(part, F.lit("none")))
+
+    if full_refresh or not store.exists(TYPED_LAYER, name):
+        store.replace_all(with_part(typer(raw_layer)), TYPED_LAYER, name, ["_part"])
+        return read_typed(store, name, columns)
+    target = store.read(TYPED_LAYER, name)
     expected = typer(raw_layer.limit(0)).schema
-    if [(f.name, f.dataType) for f in target.schema] != [(f.name, f.dataType) for f in expected]:
+    current = [(f.name, f.dataType) for f in target.schema if f.name != "_part"]
+    if current != [(f.name, f.dataType) for f in expected]:
         raise ContractError(f"typed table {name} changed schema")
     high_water = target.agg(F.max("bronze_ingested_at")).first()[0]
-    delta = typer(C.incremental_rows(raw_layer, high_water))
-    pcol = partition_col or "_part"
-    if part is None:
-        delta = delta.withColumn("_part", F.lit(0))
-        target = target.withColumn("_part", F.lit(0))
-    dates = delta.select(F.col(pcol).alias("_d")).distinct()
-    touched = target.join(dates, target[pcol].eqNullSafe(dates["_d"]), "left_semi")
+    delta = with_part(typer(C.incremental_rows(raw_layer, high_water)))
+    parts = delta.select(F.col("_part").alias("_p")).distinct()
+    touched = target.join(parts, target["_part"] == parts["_p"], "left_semi")
     kept = touched.join(delta.select(key), key, "left_anti")
-    store.merge_partitions(kept.unionByName(delta), TYPED_LAYER, name, pcol)
-    return read_typed(store, name, expected.fieldNames())
-
-
-def read_typed(store: TableStore, name: str, columns: list[str] | None) -> DataFrame:
-    df = store.read(TYPED_LAYER, name)
-    if "source_date" in df.columns:
-        df = df.withColumn("source_date", F.col("source_date").cast("date"))
-    if columns is None:
-        columns = [c for c in df.columns if c != "_part"]
-        if "source_date" in columns:  # partition column comes back last; restore typed order
-            columns.remove("source_date")
-            columns.insert(columns.index("source_sha256"), "source_date")
-    return df.select(*columns)
+    store.merge_partitions(kept.unionByName(delta), TYPED_LAYER, name, "_part")
+    return read_typed(store, name, columns)
+
+
+def read_typed(store: TableStore, name: str, columns: list[str]) -> DataFrame:
+    return store.read(TYPED_LAYER, name).select(*columns)
 
 
 def store_for(spark: SparkSession, purpose: str) -> TableStore:
