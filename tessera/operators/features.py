@@ -12,7 +12,7 @@ are exact too.
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -280,7 +280,6 @@ class FeatureInputs:
     fact: DataFrame      # ssd_key, smart_daily_key, observation_date_key, observation_date, silver_record_id, measures
     entities: DataFrame  # ssd_key, disk_id, model_code
     events: DataFrame    # ssd_key, failure_date
-    options: dict = field(default_factory=dict)
 
 
 def labelled_base(inputs: FeatureInputs, start=None, end=None, sample: int | None = None,
