@@ -5,16 +5,25 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tessera.llm import byte_bpe, mixing, simhash
+from tessera.llm import byte_bpe, line_dedup, mixing, quality, simhash
 from tessera.llm.common import read_table
 from tessera.session import shared_dir
 
 
+def good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Drop the documents that quality rules reject, with cutoffs learnt from ``labels``."""
+    return quality.keep_good(docs, read_table(spark, folder, "labels"))
+
+
+def first_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Take out lines that come earlier in the corpus."""
+    return line_dedup.drop_repeated_lines(docs)
+
+
 def near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document of each group of near-duplicate texts."""
-    return simhash.drop_near_duplicates(docs)
+    return simhash.drop_near_duplicates(docs, shingle_words=3)
 
 
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -28,6 +37,8 @@ def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 STAGES = [
+    ("quality rules", good_documents),
+    ("line dedup", first_lines),
     ("near duplicates", near_duplicates),
     ("mixing", mix),
     ("encoding", encode),
