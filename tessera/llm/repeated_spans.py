@@ -49,26 +49,45 @@ def document_paths(text: bytes, window: int = WINDOW_WORDS) -> tuple[np.ndarray,
     return groups[anchor_at[starts]], starts, _rolled(hashes, window)
 
 
-def _paths(documents: DataFrame, window: int, with_edges: bool) -> DataFrame:
+def _read(documents: DataFrame, window: int, columns: str) -> DataFrame:
+    """Run :func:`document_paths` over all texts and return what ``columns`` names.
+
+    ``anchor`` alone; the paths, each with its number ``n`` of edges and a hash of them all;
+    or the single edges of the paths whose starts are listed in ``wanted``.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in (batch.slice(i, 1000) for i in range(0, batch.num_rows, 1000)):
-                found = [document_paths(x or b"", window) for x in part.column(1).to_pylist()]
-                columns = [pa.array(np.concatenate([a for a, _, _ in found]).view(np.int64))]
-                if with_edges:
-                    rows = np.repeat(np.arange(len(found)), [len(a) for a, _, _ in found])
-                    edges = np.concatenate([e for _, _, e in found]).view(np.int64)
-                    before = np.cumsum([0, *(len(e) for _, _, e in found)])
-                    cuts = np.concatenate([*(s + b for (_, s, _), b in zip(found, before)), [len(edges)]])
-                    columns += [part.column(0).take(pa.array(rows)),
-                                pa.array(np.concatenate([s for _, s, _ in found]).astype(np.int32)),
-                                pa.ListArray.from_arrays(pa.array(cuts.astype(np.int32)), pa.array(edges))]
-                yield pa.RecordBatch.from_arrays(columns, names=["anchor", "doc_id", "start", "edges"][:len(columns)])
+                ids, texts, wanted = part.column(0), part.column(1).to_pylist(), part.column(2).to_pylist()
+                rows: dict[str, list[np.ndarray]] = {name: [] for name in ("row", "anchor", "start", "n", "path", "edge")}
+                for row, text in enumerate(texts):
+                    anchors, starts, edges = document_paths(text or b"", window)
+                    if not len(starts):
+                        continue
+                    sizes = np.diff(starts, append=len(edges))
+                    if wanted[row] is not None:
+                        chosen = np.isin(starts, wanted[row])
+                        starts = np.flatnonzero(np.repeat(chosen, sizes))
+                        rows["edge"].append(edges[starts])
+                    else:
+                        rows["anchor"].append(anchors)
+                        rows["n"].append(sizes)
+                        rows["path"].append(np.add.reduceat(edges, starts))
+                    rows["start"].append(starts)
+                    rows["row"].append(np.full(len(starts), row))
+                made = {name: np.concatenate([np.zeros(0, np.int64), *(x.view(np.int64) for x in rows[name])])
+                        for name in (*names, "row") if name != "doc_id"}
+                yield pa.RecordBatch.from_arrays(
+                    [ids.take(pa.array(made["row"])) if name == "doc_id" else pa.array(made[name]) for name in names],
+                    names=names)
 
     ship_library(documents.sparkSession)
-    kind = documents.schema["doc_id"].dataType.simpleString()
-    columns = f"anchor bigint, doc_id {kind}, start int, edges array<bigint>" if with_edges else "anchor bigint"
-    return documents.select("doc_id", F.col("text").cast("binary")).mapInArrow(run, columns)
+    names = columns.split()
+    kinds = {"doc_id": documents.schema["doc_id"].dataType.simpleString()}
+    if "edge" not in names:
+        documents = documents.select("doc_id", "text", F.lit(None).cast("array<int>").alias("wanted"))
+    return documents.select("doc_id", F.col("text").cast("binary"), "wanted").mapInArrow(
+        run, ", ".join(f"{name} {kinds.get(name, 'bigint')}" for name in names))
 
 
 def repeated_spans(documents: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
@@ -76,23 +95,21 @@ def repeated_spans(documents: DataFrame, window: int = WINDOW_WORDS) -> DataFram
 
     Earlier means in a document with a smaller id, or further up in the same one.
     """
-    anchors = (_paths(documents, window, False).groupBy("anchor").agg(F.count("*").alias("times"))
+    anchors = (_read(documents, window, "anchor").groupBy("anchor").agg(F.count("*").alias("times"))
                .where("times > 1").select("anchor"))
-    paths = saved(_paths(documents, window, True).join(anchors, "anchor")
-                  .withColumn("path", F.xxhash64("edges")))
+    paths = saved(_read(documents, window, "anchor doc_id start n path").join(anchors, "anchor"))
     place = F.struct("doc_id", "start")
     firsts = saved(paths.groupBy("anchor", "path").agg(F.min(place).alias("first"), F.count("*").alias("times")))
-    again = (paths.select("anchor", "path", "doc_id", "start", F.size("edges").alias("n"))
-             .join(firsts.where("times > 1"), ["anchor", "path"])
+    again = (paths.join(firsts.where("times > 1"), ["anchor", "path"])
              .where(~place.eqNullSafe(F.col("first"))).select("doc_id", "start", "n"))
     branching = firsts.groupBy("anchor").agg(F.count("*").alias("ways")).where("ways > 1").select("anchor")
-    edges = (paths.join(firsts.join(branching, "anchor"), ["anchor", "path"])
-             .where(place.eqNullSafe(F.col("first")))
-             .select("doc_id", "start", F.posexplode("edges").alias("i", "edge"))
-             .select("edge", "doc_id", (F.col("start") + F.col("i")).alias("start")))
+    wanted = saved(firsts.join(branching, "anchor").groupBy(F.col("first.doc_id").alias("of"))
+                   .agg(F.collect_list(F.col("first.start")).alias("wanted")))
+    texts = with_small(documents.select("doc_id", "text"), wanted, F.col("doc_id").eqNullSafe(F.col("of")), "inner")
+    edges = saved(_read(texts, window, "edge doc_id start"))
     first_edges = edges.groupBy("edge").agg(F.min(place).alias("first"), F.count("*").alias("times")).where("times > 1")
     single = edges.join(first_edges, "edge").where(~place.eqNullSafe(F.col("first")))
-    return again.union(single.select("doc_id", "start", F.lit(1)))
+    return again.union(single.select("doc_id", "start", F.lit(1).cast("long")))
 
 
 def drop_repeated_spans(documents: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
