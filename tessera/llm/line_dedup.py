@@ -74,9 +74,10 @@ def candidate_pairs(sets: DataFrame) -> DataFrame:
     ``sets`` has ``key``, ``first``, ``size`` and ``prefix``, the shingles among which a
     match must share one.
     """
-    postings = sets.select("key", "first", "size", F.posexplode("prefix").alias("at", "shingle"))
+    postings = sets.select("key", "size", F.posexplode("prefix").alias("at", "shingle"))
     shared = postings.groupBy("shingle").agg(F.count("*").alias("times")).where("times > 1").select("shingle")
     met = saved(postings.join(shared, "shingle"))
+    met = saved(met.join(sets.select("key", "first"), "key"))
     earlier = met.select("shingle", *[F.col(c).alias(f"other_{c}") for c in ("key", "first", "size", "at")])
     least = _least_overlap(F.col("size"), F.col("other_size"))
     left = F.least(F.col("size") - F.col("at"), F.col("other_size") - F.col("other_at"))
