@@ -256,14 +256,17 @@ def rolling_features_long(df: DataFrame, spec: FeatureSpec, entity: str = "SSD_K
 
 def label_columns(obs_date: Column, first_failure: Column, last_seen_date: Column,
                   horizon: int = HORIZON) -> dict[str, Column]:
-    """Days to first failure and the five-state censored label; first rule wins."""
+    """Days to the first failure, what they say about the horizon, and the training target.
+
+    Without a failure in sight a day counts as negative only if the disk still reported at
+    the horizon's end; otherwise the outcome is unknown.
+    """
     days = F.datediff(first_failure, obs_date).cast("int")
-    status = (F.when(first_failure.isNotNull() & (obs_date > first_failure), F.lit(POST_FAILURE))
-               .when(first_failure.isNotNull() & (obs_date == first_failure), F.lit(SAME_DAY_FAILURE))
-               .when(days.between(1, horizon), F.lit(POSITIVE))
-               .when(last_seen_date >= F.date_add(obs_date, horizon), F.lit(NEGATIVE))
-               .otherwise(F.lit(CENSORED)))
-    target = F.when(status == POSITIVE, F.lit(1)).when(status == NEGATIVE, F.lit(0)).cast("int")
+    by_days = (F.when(days > horizon, None).when(days > 0, POSITIVE).when(days == 0, SAME_DAY_FAILURE)
+               .when(days < 0, POST_FAILURE))
+    outlived = F.datediff(last_seen_date, obs_date) >= horizon
+    status = F.coalesce(by_days, F.when(outlived, NEGATIVE), F.lit(CENSORED))
+    target = F.when(status.isin(POSITIVE, NEGATIVE), (status == POSITIVE).cast("int"))
     return {"DAYS_TO_FAILURE": days, "LABEL_STATUS": status, "TARGET_30D": target}
 
 

@@ -311,11 +311,11 @@ def event_within_horizon(obs: DataFrame, events: DataFrame, year: int, days: int
     residual decides existence; the event side is small and adaptive execution
     broadcasts it when its measured size allows.
     """
-    ev = events.where((F.col("model_code") == cohort_value) & F.col("failure_date").isNotNull() &
-                      F.col("disk_id").isNotNull()) \
+    dated = events.where((F.col("model_code") == cohort_value) & F.col("failure_date").isNotNull())
+    bound = dated.where(F.year("failure_date") == year).agg(F.max("failure_date").alias("_last"))
+    ev = dated.where(F.col("disk_id").isNotNull()) \
                .select(F.col("disk_id").alias("_e_disk"), F.col("model_code").alias("_e_model"),
                        F.col("failure_date").alias("_e_date")).distinct()
-    bound = ev.where(F.year("_e_date") == year).agg(F.max("_e_date").alias("_last"))
     rows = obs.where((F.col("model_code") == cohort_value) & F.col("disk_id").isNotNull()
                      & (F.year("observation_date") == year))
     eligible = rows.crossJoin(F.broadcast(bound)).where(

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from .. import registry as R
 from ..functions.nulls import all_of, any_of
 from . import features as FT
 
@@ -283,6 +284,9 @@ def validation_checks(table: DataFrame) -> list[tuple[str, str, Column]]:
     checks = [
         ("KEY_NOT_NULL", ERROR, any_of([F.col(c).isNull() for c in ("SMART_DAILY_KEY", "SSD_KEY",
                                                                     "OBSERVATION_DATE")])),
+        ("DISK_ID_NOT_NULL", ERROR, F.col("DISK_ID").isNull()),
+        ("LAST_SEEN_NOT_NULL", ERROR, F.col("LAST_SEEN_DATE").isNull()),
+        ("COHORT_ONLY", ERROR, ~F.col("MODEL_CODE").eqNullSafe(F.lit(R.TARGET_COHORT))),
         ("LABEL_DOMAIN", ERROR, ~F.col("LABEL_STATUS").isin(*FT.LABEL_STATES) | F.col("LABEL_STATUS").isNull()),
     ]
     pres = measure_presence_predicates()

@@ -12,8 +12,6 @@ not validate-only appends one audit row.
 from __future__ import annotations
 
 import datetime as dt
-import re
-import traceback
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -64,12 +62,6 @@ def assert_column_contract(df: DataFrame) -> None:
         raise RuntimeError(f"feature table columns differ from the contract: {df.columns}")
 
 
-def redact(message: str, limit: int = 4000) -> str:
-    """Strip credentials-like fragments and cap the length of an error message."""
-    text = re.sub(r"(?i)(password|secret|token|key)\s*[=:]\s*\S+", r"\1=***", message or "")
-    return text[:limit]
-
-
 class FeatureRun:
     """One run of the feature job against a table store."""
 
@@ -93,12 +85,16 @@ class FeatureRun:
                             INPUT_ENTITY_DAYS=g["distinct_entity_days"], INPUT_ENTITIES=g["distinct_entities"],
                             ORPHAN_DATE_KEYS=a["orphan_keys"], MISMATCHED_DATES=a["mismatched_dates"],
                             ORPHAN_ENTITIES=a["orphan_entities"])
+        wrong = {m: self.metrics[m] for m in ("ORPHAN_DATE_KEYS", "MISMATCHED_DATES", "ORPHAN_ENTITIES")
+                 if self.metrics[m]}
+        if wrong:
+            raise ValueError(f"the daily fact doesn't agree with its dimensions: {wrong}")
         return {"grain": g.asDict(), "agreement": a.asDict()}
 
     # -- main -------------------------------------------------------------------
     def run(self, calendar: DataFrame, start=None, end=None, sample=None, validate_only: bool = False,
             keep_stages: bool = False) -> str:
-        started = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+        started = dt.datetime.now(dt.timezone.utc)
         error = None
         try:
             self.check_inputs(calendar)
@@ -121,6 +117,8 @@ class FeatureRun:
             parity_rows = [(f"VARIANT_PARITY_{r['variant']}", Q.ERROR,
                             abs(r["row_count_diff"]) + r["missing_rows"] + r["unexpected_rows"])
                            for r in parity.collect()]
+            if not bounded:
+                parity_rows.append(("ROWS_OF_INPUT", Q.ERROR, abs(staged.count() - self.metrics["INPUT_DISTINCT_KEYS"])))
             results = results.unionByName(self.spark.createDataFrame(
                 parity_rows, "check_name string, severity string, violations bigint"))
             self.results = results.cache()
@@ -139,7 +137,7 @@ class FeatureRun:
                         remove_path(self.spark, path)
         except Exception as exc:  # recorded in the audit row, then re-raised
             self.status = FAILED_EXECUTION
-            error = redact(f"{type(exc).__name__}: {exc}\n{traceback.format_exc()}")
+            error = type(exc).__name__
             raise
         finally:
             if not validate_only:
@@ -157,7 +155,7 @@ class FeatureRun:
                             OUTPUT_ROWS=sum(labels.values()))
 
     def audit_row(self, started, error) -> DataFrame:
-        completed = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+        completed = dt.datetime.now(dt.timezone.utc)
         row = ((self.run_id, R.TARGET_COHORT, started, completed, self.status)
                + tuple(None if self.metrics[m] is None else int(self.metrics[m]) for m in AUDIT_METRICS)
                + (error,))
@@ -183,19 +181,21 @@ def disk_day_failure_labels(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def mc1_obt_rn(spark: SparkSession, folder: str) -> DataFrame:
-    """Feature table, built, validated and published; read back from the published files."""
-    job = run_feature_job(spark, folder)
-    return job.store.read(GOLD_LAYER, FULL_TABLE)
+    """Feature table, built and validated, and published if no check blocks it.
+
+    The rows are read back from this run's files, which are complete either way.
+    """
+    return spark.read.parquet(run_feature_job(spark, folder).stages[FULL_TABLE])
 
 
 def mc1_obt_raw_variant(spark: SparkSession, folder: str) -> DataFrame:
-    job = run_feature_job(spark, folder)
-    return job.store.read(GOLD_LAYER, RAW_VARIANT)
+    """The raw-value features of this run."""
+    return spark.read.parquet(run_feature_job(spark, folder).stages[RAW_VARIANT])
 
 
 def mc1_obt_normalized_variant(spark: SparkSession, folder: str) -> DataFrame:
-    job = run_feature_job(spark, folder)
-    return job.store.read(GOLD_LAYER, NORMALISED_VARIANT)
+    """The normalised-value features of this run."""
+    return spark.read.parquet(run_feature_job(spark, folder).stages[NORMALISED_VARIANT])
 
 
 # Date range of the bounded development run: the second quarter of 2019.
@@ -248,10 +248,8 @@ def check_obt_paired_window_counts(spark: SparkSession, folder: str) -> DataFram
 
 
 def check_obt_variant_parity(spark: SparkSession, folder: str) -> DataFrame:
-    job = run_feature_job(spark, folder)
-    full = job.store.read(GOLD_LAYER, FULL_TABLE)
-    return Q.variant_parity(full, {"R": job.store.read(GOLD_LAYER, RAW_VARIANT),
-                                   "N": job.store.read(GOLD_LAYER, NORMALISED_VARIANT)})
+    stages = {name: spark.read.parquet(path) for name, path in run_feature_job(spark, folder).stages.items()}
+    return Q.variant_parity(stages[FULL_TABLE], {"R": stages[RAW_VARIANT], "N": stages[NORMALISED_VARIANT]})
 
 
 def check_fact_grain(spark: SparkSession, folder: str) -> DataFrame:

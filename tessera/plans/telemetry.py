@@ -185,6 +185,7 @@ def merge_typed(store: TableStore, raw_layer: DataFrame, name: str, typer,
     (a key's month never changes: it comes from the file name), and an increment
     rewrites only the months it touches.
     """
+    store.roll_forward(TYPED_LAYER, name)
     columns = typer(raw_layer.limit(0)).columns
 
     def with_part(df: DataFrame) -> DataFrame:

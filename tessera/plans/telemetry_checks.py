@@ -170,9 +170,9 @@ def check_schema_contract(spark: SparkSession, folder: str) -> DataFrame:
         "smart_mc1_cohort": store.overwrite(L.mc1, TYPED_LAYER, "smart_mc1_cohort"),
     }
     job = run_feature_job(spark, folder, store=store)
-    written["mc1_obt_rn"] = job.store.read(GOLD_LAYER, FULL_TABLE)
-    written["mc1_obt_raw_variant"] = job.store.read(GOLD_LAYER, RAW_VARIANT)
-    written["mc1_obt_normalized_variant"] = job.store.read(GOLD_LAYER, NORMALISED_VARIANT)
+    for name, stage in (("mc1_obt_rn", FULL_TABLE), ("mc1_obt_raw_variant", RAW_VARIANT),
+                        ("mc1_obt_normalized_variant", NORMALISED_VARIANT)):
+        written[name] = spark.read.parquet(job.stages[stage])
     measures = {m.lower() for m in R.ALL_MEASURES}
     rows = []
     for name, cols in expected_schemas().items():

@@ -23,11 +23,12 @@ SESSION_SETTINGS = {
 
 
 def build_session(master: str = "local[*]", app_name: str = "tessera",
-                  shuffle_partitions: int = 8, extra: dict | None = None) -> SparkSession:
+                  shuffle_partitions: int | None = None, extra: dict | None = None) -> SparkSession:
     """Create (or reuse) a session with the library's settings."""
     builder = SparkSession.builder.master(master).appName(app_name)
     settings = dict(SESSION_SETTINGS)
-    settings["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    if shuffle_partitions:
+        settings["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     settings["spark.ui.enabled"] = "false"
     settings["spark.ui.showConsoleProgress"] = "false"
     settings.setdefault("spark.driver.memory", "8g")

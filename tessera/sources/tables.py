@@ -65,16 +65,20 @@ def remove_path(spark: SparkSession, path: str) -> None:
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small text file atomically (temporary name, then rename)."""
+    """Write a small text file in one step, replacing an older one; an equal one stays as it is."""
+    if read_text(spark, path) == text:
+        return
     fs, jpath = _fs(spark, path)
     jvm = spark.sparkContext._jvm
     tmp = jvm.org.apache.hadoop.fs.Path(f"{path}.{uuid.uuid4().hex}.tmp")
     out = fs.create(tmp, True)
     out.write(bytearray(text.encode("utf-8")))
     out.close()
-    if fs.exists(jpath):
-        fs.delete(jpath, False)
-    fs.rename(tmp, jpath)
+    rename = jvm.org.apache.hadoop.fs.Options.Rename
+    options = spark.sparkContext._gateway.new_array(rename, 1)
+    options[0] = rename.OVERWRITE
+    files = jvm.org.apache.hadoop.fs.FileContext.getFileContext(fs.getUri(), fs.getConf())
+    files.rename(fs.makeQualified(tmp), fs.makeQualified(jpath), options)
 
 
 def read_text(spark: SparkSession, path: str) -> str | None:
@@ -94,12 +98,11 @@ def read_text(spark: SparkSession, path: str) -> str | None:
 
 
 def clustered(df: DataFrame, partition_by: list[str] | None) -> DataFrame:
-    """Group rows of one output partition into the same task before a partitioned
-    write, so each partition folder gets one file per task that holds it rather
-    than one file from every task."""
+    """Bring rows of one output partition together before a partitioned write, so that
+    each folder gets few files.  Adaptive execution splits large partitions over tasks."""
     if not partition_by:
         return df
-    return df.repartition(*[F.col(c) for c in partition_by])
+    return df.hint("rebalance", *[F.col(c) for c in partition_by])
 
 
 class TableStore:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -86,8 +87,8 @@ def load_new_files(spark: SparkSession, store: TableStore, trips: DataFrame, led
         rows = [(f, _year(f), _month(f), run_time, counts.get(f, 0), SUCCESS) for f in todo]
         store.append(spark.createDataFrame(rows, LEDGER_SCHEMA), layer, ledger_name)
         return spark.createDataFrame(rows, LEDGER_SCHEMA), failed
-    except Exception:
-        pass
+    except Exception as error:
+        logging.getLogger(__name__).warning("loading %d files together failed, trying each alone: %s", len(todo), error)
     for f in todo:
         try:
             count = load_file(store, trips, f, run_time, layer, name)
