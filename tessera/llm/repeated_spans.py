@@ -15,7 +15,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.llm.common import read_table, saved, ship_library, with_small
@@ -53,7 +53,7 @@ def _read(documents: DataFrame, window: int, columns: str) -> DataFrame:
     """Run :func:`document_paths` over all texts and return what ``columns`` names.
 
     ``anchor`` alone; the paths, each with its number ``n`` of edges and a hash of them all;
-    or the single edges of the paths whose starts are listed in ``wanted``.
+    or the single edges in the ranges that ``wanted`` bounds.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -66,8 +66,8 @@ def _read(documents: DataFrame, window: int, columns: str) -> DataFrame:
                         continue
                     sizes = np.diff(starts, append=len(edges))
                     if wanted[row] is not None:
-                        chosen = np.isin(starts, wanted[row])
-                        starts = np.flatnonzero(np.repeat(chosen, sizes))
+                        # Bounds of ranges: an odd number of them up to an edge puts it inside one.
+                        starts = np.flatnonzero(np.searchsorted(wanted[row], np.arange(len(edges)), "right") % 2)
                         rows["edge"].append(edges[starts])
                     else:
                         rows["anchor"].append(anchors)
@@ -85,11 +85,27 @@ def _read(documents: DataFrame, window: int, columns: str) -> DataFrame:
     names = columns.split()
     kinds = {"doc_id": documents.schema["doc_id"].dataType.simpleString()}
     if "edge" not in names:
-        documents = documents.select("doc_id", "text", F.lit(None).cast("array<int>").alias("wanted"))
+        documents = documents.select("doc_id", "text", F.lit(None).cast("array<bigint>").alias("wanted"))
     return documents.select("doc_id", F.col("text").cast("binary"), "wanted").mapInArrow(
         run, ", ".join(f"{name} {kinds.get(name, 'bigint')}" for name in names))
 
 
+def _ranges(spans: DataFrame) -> DataFrame:
+    """One row per document, ``of``, with the ``bounds`` of its spans: start, end, start, end...
+
+    Spans that touch or overlap become one range first, which leaves few of them.
+    """
+    before = Window.partitionBy("doc_id").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
+    end = F.col("start") + F.col("n")
+    apart = spans.withColumn("end", end).withColumn(
+        "new", F.coalesce(F.col("start") > F.max("end").over(before), F.lit(True)).cast("int"))
+    so_far = Window.partitionBy("doc_id").orderBy("start").rowsBetween(Window.unboundedPreceding, 0)
+    ranges = (apart.withColumn("range", F.sum("new").over(so_far)).groupBy("doc_id", "range")
+              .agg(F.min("start").alias("start"), F.max("end").alias("end")))
+    return saved(ranges.groupBy(F.col("doc_id").alias("of")).agg(F.flatten(F.transform(
+        F.sort_array(F.collect_list(F.struct("start", "end"))), lambda r: F.array(r["start"], r["end"]))).alias("bounds")))
+
+
 def repeated_spans(documents: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     """The windows that occur earlier: ``doc_id``, the first one's ``start`` and how many follow on, ``n``.
 
@@ -99,12 +115,12 @@ def repeated_spans(documents: DataFrame, window: int = WINDOW_WORDS) -> DataFram
                .where("times > 1").select("anchor"))
     paths = saved(_read(documents, window, "anchor doc_id start n path").join(anchors, "anchor"))
     place = F.struct("doc_id", "start")
-    firsts = saved(paths.groupBy("anchor", "path").agg(F.min(place).alias("first"), F.count("*").alias("times")))
-    again = (paths.join(firsts.where("times > 1"), ["anchor", "path"])
+    firsts = saved(paths.groupBy("anchor", "path").agg(
+        F.min(place).alias("first"), F.first("n").alias("n"), F.count("*").alias("times")))
+    again = (paths.join(firsts.where("times > 1").drop("n"), ["anchor", "path"])
              .where(~place.eqNullSafe(F.col("first"))).select("doc_id", "start", "n"))
     branching = firsts.groupBy("anchor").agg(F.count("*").alias("ways")).where("ways > 1").select("anchor")
-    wanted = saved(firsts.join(branching, "anchor").groupBy(F.col("first.doc_id").alias("of"))
-                   .agg(F.collect_list(F.col("first.start")).alias("wanted")))
+    wanted = _ranges(firsts.join(branching, "anchor").select("first.*", "n")).withColumnRenamed("bounds", "wanted")
     texts = with_small(documents.select("doc_id", "text"), wanted, F.col("doc_id").eqNullSafe(F.col("of")), "inner")
     edges = saved(_read(texts, window, "edge doc_id start"))
     first_edges = edges.groupBy("edge").agg(F.min(place).alias("first"), F.count("*").alias("times")).where("times > 1")
@@ -123,26 +139,25 @@ def drop_repeated_spans(documents: DataFrame, window: int = WINDOW_WORDS) -> Dat
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             kept, counts = [], []
-            for text, starts, lengths in zip(*(batch.column(i).to_pylist() for i in (1, 2, 3))):
+            for text, bounds in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist()):
                 words = (text or b"").split()
                 change = np.zeros(len(words) + 1, np.int64)
-                if starts:
-                    np.add.at(change, starts, 1)
-                    np.add.at(change, np.minimum(np.add(starts, lengths) + window - 1, len(words)), -1)
+                if bounds:
+                    np.add.at(change, np.minimum(bounds[::2], len(words)), 1)
+                    np.add.at(change, np.minimum(np.add(bounds[1::2], window - 1), len(words)), -1)
                 stays = np.cumsum(change[:-1]) == 0
-                left = [words[i] for i in np.flatnonzero(stays)] if starts else words
+                left = [words[i] for i in np.flatnonzero(stays)] if bounds else words
                 kept.append(b" ".join(left))
                 counts.append((len(words), len(words) - len(left)))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), *(pa.array([c[i] for c in counts], pa.int64()) for i in (0, 1)),
                  pa.array(kept, pa.binary()).cast(pa.string())], names=["doc_id", "n_words", "n_removed", "kept"])
 
-    spans = saved(repeated_spans(documents, window).groupBy(F.col("doc_id").alias("of"))
-                  .agg(F.collect_list(F.struct("start", "n")).alias("spans")))
+    spans = _ranges(repeated_spans(documents, window))
     kind = documents.schema["doc_id"].dataType.simpleString()
     return (with_small(documents.select("doc_id", F.col("text").cast("binary").alias("text")), spans,
                        F.col("doc_id") == F.col("of"))
-            .select("doc_id", "text", "spans.start", "spans.n")
+            .select("doc_id", "text", "bounds")
             .mapInArrow(run, f"doc_id {kind}, n_words bigint, n_removed bigint, kept string"))
 
 
