@@ -5,62 +5,121 @@ more; a line of fewer words is a single shingle.  With shingles in one order for
 the rarest first, matching lines share a shingle within a short prefix.  Only lines that meet
 there are compared, and of those only the ones whose sizes and whose places of the shared
 shingle still allow a match.
+
+Texts are cut into shingles in Arrow batches; everything else is joins and aggregates.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm.common import read_table, saved, with_small, words_of
+from tessera.llm.common import read_table, rolled, saved, ship_library, with_small
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 #: Shingles are counted by hash in so many buckets, and buckets ranked in so many classes.
-BUCKETS = 1 << 16
+BUCKET_BITS = 16
 CLASSES = 128
-
-
-def line_shingles(documents: DataFrame) -> DataFrame:
-    """``doc_id``, ``line`` number from 0 and the hashes of its distinct ``shingles``.
-
-    Blank lines and null texts give no rows.
-    """
-    lines = documents.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "content"))
-    hashed = lines.select("doc_id", "line", F.transform(words_of(F.col("content")), lambda w: F.xxhash64(w)).alias("words"))
-    ends = F.sequence(F.lit(SHINGLE_WORDS), F.greatest(F.size("words"), F.lit(SHINGLE_WORDS)))
-    shingles = F.transform(ends, lambda end: F.xxhash64(*[F.get("words", end - k) for k in range(SHINGLE_WORDS, 0, -1)]))
-    return hashed.where(F.size("words") > 0).select("doc_id", "line", F.array_distinct(shingles).alias("shingles"))
-
-
-def _bucket(shingle: Column) -> Column:
-    return F.shiftrightunsigned(shingle, 48).cast("int")
-
-
-def rarity_classes(lines: DataFrame) -> bytes:
+#: Documents cut into shingles at once.
+ROWS_AT_ONCE = 500
+
+
+def line_shingles(texts: list[bytes | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The shingles of all lines with words: each line's text and number, then each shingle's line and hash."""
+    words, rows, numbers, sizes = [], [], [], []
+    for row, text in enumerate(texts):
+        for number, line in enumerate((text or b"").split(b"\n")):
+            if found := line.split():
+                # No word is empty, so filling up short lines can't make two of them equal.
+                found += [b""] * (SHINGLE_WORDS - len(found))
+                words += found
+                rows.append(row)
+                numbers.append(number)
+                sizes.append(len(found))
+    if not words:
+        return tuple(np.zeros(0, kind) for kind in (np.int64, np.int64, np.int64, np.uint64))
+    hashes = rolled(np.frombuffer(b"".join(map(xxhash.xxh64_digest, words)), np.uint64), SHINGLE_WORDS)
+    counts = np.array(sizes) - SHINGLE_WORDS + 1
+    line = np.repeat(np.arange(len(sizes)), counts)
+    at = np.arange(len(line)) + line * (SHINGLE_WORDS - 1)
+    return np.array(rows), np.array(numbers), line, hashes[at]
+
+
+def _batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return (batch.slice(i, ROWS_AT_ONCE) for batch in batches for i in range(0, batch.num_rows, ROWS_AT_ONCE))
+
+
+def rarity_classes(documents: DataFrame) -> np.ndarray:
     """For each bucket of shingle hashes its class by frequency, 0 for the rarest.
 
     A frequent shingle lifts its bucket above the others.  There are as many counts however
     large the corpus, and they only serve to order shingles: any order gives right matches.
     """
-    # explode() would first filter on the array's size, and so build every array many times.
-    counts = (lines.select(F.explode_outer("shingles").alias("shingle"))
-              .groupBy(_bucket(F.col("shingle")).alias("bucket")).agg(F.count("*").alias("n")).collect())
-    classes = bytearray(BUCKETS)
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(1 << BUCKET_BITS, np.int64)
+        for part in _batches(batches):
+            buckets = line_shingles(part.column(0).to_pylist())[3] >> np.uint64(64 - BUCKET_BITS)
+            total += np.bincount(buckets.astype(np.int64), minlength=len(total))
+        used = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], names=["bucket", "n"])
+
+    counts = (documents.select(F.col("text").cast("binary")).mapInArrow(count, "bucket long, n long")
+              .groupBy("bucket").agg(F.sum("n").alias("n")).collect())
+    classes = np.zeros(1 << BUCKET_BITS, np.uint64)
     for place, row in enumerate(sorted(counts, key=lambda r: (r.n, r.bucket))):
         classes[row.bucket] = place * CLASSES // len(counts)
-    return bytes(classes)
+    return classes
 
 
-def _by_rarity(shingles: Column, classes: bytes) -> Column:
-    """The shingles, rarest class first; the class takes the place of a hash's highest byte."""
-    table = F.lit(bytearray(classes))
+def shingle_sets(documents: DataFrame, classes: np.ndarray, columns: str) -> DataFrame:
+    """Read the lines of all texts as sets of shingles, rarest first, and return what ``columns`` names.
 
-    def ranked(shingle: Column) -> Column:
-        rank = F.ascii(F.substring(table, _bucket(shingle) + 1, F.lit(1)).cast("string")).cast("long")
-        return F.shiftleft(rank, 56).bitwiseOR(F.shiftrightunsigned(F.shiftleft(shingle, 8), 8))
-
-    return F.sort_array(F.transform(shingles, ranked))
+    Either one row per line, with ``doc_id``, ``line`` number, a hash of the set as ``key`` and
+    its ``shingles``; or one row for each ``shingle`` of a set's prefix, with its place ``at`` and
+    the set's ``size``.  If documents have a column ``wanted``, only the lines it lists are read.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in _batches(batches):
+            rows, numbers, line, hashes = line_shingles(part.column(1).to_pylist())
+            if chosen:
+                lists = [set(x or ()) for x in part.column(2).to_pylist()]
+                asked = np.fromiter((n in lists[r] for r, n in zip(rows.tolist(), numbers.tolist())), bool, len(rows))
+                line, hashes = line[asked[line]], hashes[asked[line]]
+            # The class takes the place of a hash's highest byte.
+            ranked = (classes[hashes >> np.uint64(64 - BUCKET_BITS)] << np.uint64(56)) | (hashes >> np.uint64(8))
+            order = np.lexsort((ranked, line))
+            line, ranked = line[order], ranked[order]
+            new = np.append(True, (line[1:] != line[:-1]) | (ranked[1:] != ranked[:-1]))[:len(line)]
+            line, ranked = line[new], ranked[new].view(np.int64)
+            starts = np.flatnonzero(np.append(True, line[1:] != line[:-1])[:len(line)])
+            cuts = np.append(starts, len(line))
+            sizes, own, raw = np.diff(cuts), line[starts], memoryview(ranked.tobytes())
+            keys = np.frombuffer(b"".join(xxhash.xxh64_digest(raw[8 * a:8 * b]) for a, b in zip(
+                cuts.tolist(), cuts[1:].tolist())), np.int64)
+            made = {"line": numbers[own], "key": keys}
+            if "shingle" in names:
+                at = np.arange(len(line)) - np.repeat(starts, sizes)
+                first = at <= np.repeat(sizes - np.ceil(sizes * SIMILARITY - 1e-9).astype(np.int64), sizes)
+                made = {"shingle": ranked[first], "key": np.repeat(keys, sizes)[first],
+                        "size": np.repeat(sizes, sizes)[first], "at": at[first]}
+            arrays = {name: pa.array(values) for name, values in made.items()}
+            if "doc_id" in names:
+                arrays["doc_id"] = part.column(0).take(pa.array(rows[own]))
+            if "shingles" in names:
+                arrays["shingles"] = pa.ListArray.from_arrays(pa.array(cuts.astype(np.int32)), pa.array(ranked))
+            yield pa.RecordBatch.from_arrays([arrays[name] for name in names], names=names)
+
+    ship_library(documents.sparkSession)
+    names, chosen = columns.split(), "wanted" in documents.columns
+    kinds = {"doc_id": documents.schema["doc_id"].dataType.simpleString(), "shingles": "array<bigint>"}
+    return documents.select("doc_id", F.col("text").cast("binary"), *["wanted"] * chosen).mapInArrow(
+        run, ", ".join(f"{name} {kinds.get(name, 'bigint')}" for name in names))
 
 
 def _least_overlap(a: Column, b: Column) -> Column:
@@ -68,52 +127,55 @@ def _least_overlap(a: Column, b: Column) -> Column:
     return F.ceil((a + b) * (SIMILARITY / (1 + SIMILARITY)) - 1e-9)
 
 
-def candidate_pairs(sets: DataFrame) -> DataFrame:
-    """Pairs of sets that may match: ``key``, and ``other`` with the earlier first line.
+def candidate_pairs(later: DataFrame, earlier: DataFrame) -> DataFrame:
+    """Pairs of sets that meet in a shingle and may match: ``key``, and ``other`` with the earlier first line.
 
-    ``sets`` has ``key``, ``first``, ``size`` and ``prefix``, the shingles among which a
-    match must share one.
+    Both sides have ``shingle``, its place ``at`` in the set, and the set's ``key``, ``size`` and ``first`` line.
     """
-    postings = sets.select("key", "size", F.posexplode("prefix").alias("at", "shingle"))
-    shared = postings.groupBy("shingle").agg(F.count("*").alias("times")).where("times > 1").select("shingle")
-    met = saved(postings.join(shared, "shingle"))
-    met = saved(met.join(sets.select("key", "first"), "key"))
-    earlier = met.select("shingle", *[F.col(c).alias(f"other_{c}") for c in ("key", "first", "size", "at")])
-    least = _least_overlap(F.col("size"), F.col("other_size"))
+    others = earlier.select("shingle", *[F.col(c).alias(f"other_{c}") for c in ("key", "first", "size", "at")])
     left = F.least(F.col("size") - F.col("at"), F.col("other_size") - F.col("other_at"))
     possible = ((F.col("other_first") < F.col("first"))
-                & (F.least("size", "other_size") >= SIMILARITY * F.greatest("size", "other_size")) & (left >= least))
-    return met.join(earlier, "shingle").where(possible).select("key", F.col("other_key").alias("other")).distinct()
+                & (F.least("size", "other_size") >= SIMILARITY * F.greatest("size", "other_size"))
+                & (left >= _least_overlap(F.col("size"), F.col("other_size"))))
+    return later.join(others, "shingle").where(possible).select("key", F.col("other_key").alias("other")).distinct()
+
+
+def matching(pairs: DataFrame, contents: DataFrame) -> DataFrame:
+    """The ``key`` of every pair whose sets are similar enough."""
+    both = (pairs.join(contents, "key")
+            .join(contents.select(F.col("key").alias("other"), F.col("shingles").alias("others")), "other"))
+    overlap = F.size(F.array_intersect("shingles", "others"))
+    return both.where(overlap >= _least_overlap(F.size("shingles"), F.size("others"))).select("key").distinct()
 
 
 def repeated_lines(documents: DataFrame) -> DataFrame:
     """``doc_id`` and ``line`` of every line that matches one before it.
 
     Before means in a document with a smaller id, or further up in the same one.  An earlier
-    line counts whether or not it is removed itself.
+    line counts whether or not it is removed itself.  Lines are first compared with the earliest
+    one that they meet in each shingle, which settles most copies of a line; only the others are
+    compared with all lines that they meet.
     """
-    lines = line_shingles(documents)
-    classes = rarity_classes(lines)
-    ordered = lines.select("doc_id", "line", _by_rarity(F.col("shingles"), classes).alias("shingles"))
-    size = F.size("shingles")
-    placed = saved(ordered.select("doc_id", "line", F.xxhash64("shingles").alias("key"), size.alias("size"), F.slice(
-        "shingles", 1, size - F.ceil(size * SIMILARITY - 1e-9).cast("int") + 1).alias("prefix")))
+    classes = rarity_classes(documents)
     place = F.struct("doc_id", "line")
-    sets = saved(placed.groupBy("key").agg(F.min(place).alias("first"), F.count("*").alias("times"),
-                                           F.first("size").alias("size"), F.first("prefix").alias("prefix")))
-    pairs = saved(candidate_pairs(sets))
-    wanted = saved(pairs.select("key").union(pairs.select("other")).distinct()
-                   .join(sets, "key").select("key", "first.doc_id", "first.line"))
-    of_documents = with_small(documents.select("doc_id", "text"), saved(wanted.select(F.col("doc_id").alias("of")).distinct()),
-                              F.col("doc_id") == F.col("of"), "left_semi")
-    contents = saved(line_shingles(of_documents).join(wanted, ["doc_id", "line"]).select("key", "shingles"))
-    both = (pairs.join(contents, "key")
-            .join(contents.select(F.col("key").alias("other"), F.col("shingles").alias("others")), "other"))
-    overlap = F.size(F.array_intersect("shingles", "others"))
-    similar = both.where(overlap >= _least_overlap(F.size("shingles"), F.size("others"))).select("key").distinct()
-    matched = sets.join(similar.withColumn("near", F.lit(True)), "key", "left")
-    again = saved(matched.where("near or times > 1").select(F.col("key").alias("of"), "first", "near"))
-    return (with_small(placed.select("doc_id", "line", "key"), again, F.col("key") == F.col("of"), "inner")
+    placed = saved(shingle_sets(documents, classes, "doc_id line key"))
+    firsts = saved(placed.groupBy("key").agg(F.min(place).alias("first"), F.count("*").alias("times")))
+    postings = shingle_sets(documents, classes, "shingle key size at")
+    shared = (postings.groupBy("shingle").agg(F.min("key").alias("a"), F.max("key").alias("b"))
+              .where("a != b").select("shingle"))
+    met = saved(postings.join(shared, "shingle").distinct())
+    met = saved(met.join(firsts.select("key", "first"), "key"))
+    wanted = saved(met.select("first.*").distinct().groupBy(F.col("doc_id").alias("of"))
+                   .agg(F.collect_set("line").alias("wanted")))
+    texts = with_small(documents.select("doc_id", "text"), wanted, F.col("doc_id") == F.col("of"), "inner")
+    contents = saved(shingle_sets(texts, classes, "key shingles").dropDuplicates(["key"]))
+    earliest = met.groupBy("shingle").agg(F.min(F.struct("first", "key", "size", "at")).alias("set")).select("shingle", "set.*")
+    copies = saved(matching(candidate_pairs(met, earliest), contents))
+    others = saved(matching(candidate_pairs(met.join(copies, "key", "left_anti"), met), contents))
+    near = copies.union(others).withColumn("near", F.lit(True))
+    again = saved(firsts.join(near, "key", "left").where("near or times > 1")
+                  .select(F.col("key").alias("of"), "first", "near"))
+    return (with_small(placed, again, F.col("key") == F.col("of"), "inner")
             .where(F.coalesce("near", F.lit(False)) | (place != F.col("first"))).select("doc_id", "line"))
 
 
@@ -124,7 +186,7 @@ def drop_repeated_lines(documents: DataFrame) -> DataFrame:
     keeps an empty text.  Rows that share an id are taken as one document.
     """
     gone = saved(repeated_lines(documents).groupBy(F.col("doc_id").alias("of"))
-                 .agg(F.collect_set("line").alias("gone")))
+                 .agg(F.collect_set(F.col("line").cast("int")).alias("gone")))
     rows = documents.select(F.struct("*").alias("document"), F.col("doc_id").alias("id"))
     kept = F.array_join(F.filter(F.split("document.text", "\n"), lambda x, i: ~F.array_contains("gone", i)), "\n")
     text = F.when(F.col("gone").isNull(), F.col("document.text")).otherwise(kept)

@@ -18,21 +18,10 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tessera.llm.common import read_table, saved, ship_library, with_small
+from tessera.llm.common import read_table, rolled, saved, ship_library, with_small
 
 WINDOW_WORDS = 20
 ANCHOR_WORDS = 4
-FACTOR = np.uint64(0x9E3779B97F4A7C15)
-
-
-def _rolled(hashes: np.ndarray, size: int) -> np.ndarray:
-    """A hash of every ``size`` consecutive values."""
-    n = len(hashes) - size + 1
-    out = hashes[:n].copy()
-    for i in range(1, size):
-        out *= FACTOR
-        out += hashes[i:i + n]
-    return out
 
 
 def document_paths(text: bytes, window: int = WINDOW_WORDS) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -42,11 +31,11 @@ def document_paths(text: bytes, window: int = WINDOW_WORDS) -> tuple[np.ndarray,
         return (np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.uint64))
     hashes = np.frombuffer(b"".join(map(xxhash.xxh64_digest, words)), np.uint64)
     group = min(ANCHOR_WORDS, window)
-    groups = _rolled(hashes, group)
+    groups = rolled(hashes, group)
     nearby = np.lib.stride_tricks.sliding_window_view(groups, window - group + 1)
     anchor_at = nearby.argmin(axis=1) + np.arange(len(nearby))
     starts = np.concatenate(([0], np.flatnonzero(np.diff(anchor_at)) + 1))
-    return groups[anchor_at[starts]], starts, _rolled(hashes, window)
+    return groups[anchor_at[starts]], starts, rolled(hashes, window)
 
 
 def _read(documents: DataFrame, window: int, columns: str) -> DataFrame:
