@@ -6,7 +6,6 @@ import os
 import shutil
 import tempfile
 
-import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,8 +19,6 @@ SPACE = r"[\x20\x09-\x0D]+"
 #: A side of a join is broadcast only while it has no more rows than this.
 BROADCAST_ROWS = 200_000
 
-FACTOR = np.uint64(0x9E3779B97F4A7C15)
-
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The table stored as ``<folder>/<name>.parquet``, a file or a folder of part files."""
@@ -59,16 +56,6 @@ def count_words(text: Column) -> Column:
     return F.size(pieces).cast("long") - empty - last
 
 
-def rolled(hashes: np.ndarray, size: int) -> np.ndarray:
-    """A hash of every ``size`` consecutive values."""
-    n = len(hashes) - size + 1
-    out = hashes[:n].copy()
-    for i in range(1, size):
-        out *= FACTOR
-        out += hashes[i:i + n]
-    return out
-
-
 _shipped: set[str] = set()
 
 
