@@ -12,25 +12,28 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm.common import read_table, saved, with_small, words_of
+from tessera.llm.common import SPACE, WORD, read_table, saved, with_small
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 #: Shingles are counted by hash in so many buckets, and buckets ranked in so many classes.
 BUCKETS = 1 << 16
 CLASSES = 128
+BLANKS = " \t\n\v\f\r"
 
 
-def line_shingles(documents: DataFrame) -> DataFrame:
-    """``doc_id``, ``line`` number from 0 and the hashes of its distinct ``shingles``.
-
-    Blank lines and null texts give no rows.
-    """
+def text_lines(documents: DataFrame) -> DataFrame:
+    """``doc_id``, ``line`` number from 0 and ``content`` of every line that has a word."""
     lines = documents.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "content"))
-    hashed = lines.select("doc_id", "line", F.transform(words_of(F.col("content")), lambda w: F.xxhash64(w)).alias("words"))
+    return lines.where(F.col("content").rlike(WORD))
+
+
+def line_shingles(lines: DataFrame) -> DataFrame:
+    """``doc_id``, ``line`` and the hashes of its distinct ``shingles``, for lines of :func:`text_lines`."""
+    split = lines.select("doc_id", "line", F.split(F.btrim("content", F.lit(BLANKS)), SPACE).alias("words"))
     ends = F.sequence(F.lit(SHINGLE_WORDS), F.greatest(F.size("words"), F.lit(SHINGLE_WORDS)))
     shingles = F.transform(ends, lambda end: F.xxhash64(*[F.get("words", end - k) for k in range(SHINGLE_WORDS, 0, -1)]))
-    return hashed.where(F.size("words") > 0).select("doc_id", "line", F.array_distinct(shingles).alias("shingles"))
+    return split.select("doc_id", "line", F.array_distinct(shingles).alias("shingles"))
 
 
 def _bucket(shingle: Column) -> Column:
@@ -54,11 +57,10 @@ def rarity_classes(lines: DataFrame) -> bytes:
 
 def _by_rarity(shingles: Column, classes: bytes) -> Column:
     """The shingles, rarest class first; the class takes the place of a hash's highest byte."""
-    table = F.lit(bytearray(classes))
+    table = F.split(F.lit(",".join(str(c << 56) for c in classes)), ",").cast("array<bigint>")
 
     def ranked(shingle: Column) -> Column:
-        rank = F.ascii(F.substring(table, _bucket(shingle) + 1, F.lit(1)).cast("string")).cast("long")
-        return F.shiftleft(rank, 56).bitwiseOR(F.shiftrightunsigned(F.shiftleft(shingle, 8), 8))
+        return F.get(table, _bucket(shingle)).bitwiseOR(F.shiftrightunsigned(shingle, 8))
 
     return F.sort_array(F.transform(shingles, ranked))
 
@@ -68,31 +70,54 @@ def _least_overlap(a: Column, b: Column) -> Column:
     return F.ceil((a + b) * (SIMILARITY / (1 + SIMILARITY)) - 1e-9)
 
 
-def candidate_pairs(sets: DataFrame) -> DataFrame:
-    """Pairs of sets that may match: ``key``, and ``other`` with the earlier first line.
-
-    ``sets`` has ``key``, ``first``, ``size`` and ``prefix``, the shingles among which a
-    match must share one.
-    """
+def shared_postings(sets: DataFrame) -> DataFrame:
+    """The prefix shingles that several sets have: ``shingle``, its place ``at``, and the set's
+    ``key``, ``size`` and ``first`` line."""
     postings = sets.select("key", "size", F.posexplode("prefix").alias("at", "shingle"))
     shared = postings.groupBy("shingle").agg(F.count("*").alias("times")).where("times > 1").select("shingle")
     met = saved(postings.join(shared, "shingle"))
-    met = saved(met.join(sets.select("key", "first"), "key"))
-    earlier = met.select("shingle", *[F.col(c).alias(f"other_{c}") for c in ("key", "first", "size", "at")])
+    return saved(met.join(sets.select("key", "first"), "key"))
+
+
+def candidate_pairs(later: DataFrame, earlier: DataFrame) -> DataFrame:
+    """Pairs of sets that may match: ``key``, and ``other`` with the earlier first line.
+
+    Both sides are postings; a match must share one of their shingles.
+    """
+    others = earlier.select("shingle", *[F.col(c).alias(f"other_{c}") for c in ("key", "first", "size", "at")])
     least = _least_overlap(F.col("size"), F.col("other_size"))
     left = F.least(F.col("size") - F.col("at"), F.col("other_size") - F.col("other_at"))
     possible = ((F.col("other_first") < F.col("first"))
                 & (F.least("size", "other_size") >= SIMILARITY * F.greatest("size", "other_size")) & (left >= least))
-    return met.join(earlier, "shingle").where(possible).select("key", F.col("other_key").alias("other")).distinct()
+    return later.join(others, "shingle").where(possible).select("key", F.col("other_key").alias("other")).distinct()
+
+
+def matching(pairs: DataFrame, sets: DataFrame, documents: DataFrame) -> DataFrame:
+    """The ``key`` of every pair that is similar enough, by the whole shingle sets of both first lines."""
+    pairs = saved(pairs)
+    wanted = saved(pairs.select("key").union(pairs.select("other")).distinct()
+                   .join(sets, "key").select("key", "first.doc_id", "first.line"))
+    asked = saved(wanted.groupBy(F.col("doc_id").alias("of")).agg(F.collect_set("line").alias("asked")))
+    texts = with_small(documents.select("doc_id", "text"), asked, F.col("doc_id") == F.col("of"), "inner")
+    # Other lines are emptied, so that only the wanted ones are cut into shingles and moved.
+    lines = F.transform(F.split("text", "\n"), lambda x, i: F.when(F.array_contains("asked", i), x).otherwise(""))
+    texts = texts.select("doc_id", F.array_join(lines, "\n").alias("text"))
+    contents = saved(line_shingles(text_lines(texts)).join(wanted, ["doc_id", "line"]).select("key", "shingles"))
+    both = (pairs.join(contents, "key")
+            .join(contents.select(F.col("key").alias("other"), F.col("shingles").alias("others")), "other"))
+    overlap = F.size(F.array_intersect("shingles", "others"))
+    return saved(both.where(overlap >= _least_overlap(F.size("shingles"), F.size("others"))).select("key").distinct())
 
 
 def repeated_lines(documents: DataFrame) -> DataFrame:
     """``doc_id`` and ``line`` of every line that matches one before it.
 
     Before means in a document with a smaller id, or further up in the same one.  An earlier
-    line counts whether or not it is removed itself.
+    line counts whether or not it is removed itself.  Lines are first compared with the earliest
+    one in each of their postings, which settles most copies of a line; only the others are
+    compared with all the lines that they meet.
     """
-    lines = line_shingles(documents)
+    lines = line_shingles(text_lines(documents))
     classes = rarity_classes(lines)
     ordered = lines.select("doc_id", "line", _by_rarity(F.col("shingles"), classes).alias("shingles"))
     size = F.size("shingles")
@@ -101,17 +126,11 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
     place = F.struct("doc_id", "line")
     sets = saved(placed.groupBy("key").agg(F.min(place).alias("first"), F.count("*").alias("times"),
                                            F.first("size").alias("size"), F.first("prefix").alias("prefix")))
-    pairs = saved(candidate_pairs(sets))
-    wanted = saved(pairs.select("key").union(pairs.select("other")).distinct()
-                   .join(sets, "key").select("key", "first.doc_id", "first.line"))
-    of_documents = with_small(documents.select("doc_id", "text"), saved(wanted.select(F.col("doc_id").alias("of")).distinct()),
-                              F.col("doc_id") == F.col("of"), "left_semi")
-    contents = saved(line_shingles(of_documents).join(wanted, ["doc_id", "line"]).select("key", "shingles"))
-    both = (pairs.join(contents, "key")
-            .join(contents.select(F.col("key").alias("other"), F.col("shingles").alias("others")), "other"))
-    overlap = F.size(F.array_intersect("shingles", "others"))
-    similar = both.where(overlap >= _least_overlap(F.size("shingles"), F.size("others"))).select("key").distinct()
-    matched = sets.join(similar.withColumn("near", F.lit(True)), "key", "left")
+    met = shared_postings(sets)
+    earliest = met.groupBy("shingle").agg(F.min(F.struct("first", "key", "size", "at")).alias("set"))
+    copies = matching(candidate_pairs(met, earliest.select("shingle", "set.*")), sets, documents)
+    others = matching(candidate_pairs(met.join(copies, "key", "left_anti"), met), sets, documents)
+    matched = sets.join(copies.union(others).withColumn("near", F.lit(True)), "key", "left")
     again = saved(matched.where("near or times > 1").select(F.col("key").alias("of"), "first", "near"))
     return (with_small(placed.select("doc_id", "line", "key"), again, F.col("key") == F.col("of"), "inner")
             .where(F.coalesce("near", F.lit(False)) | (place != F.col("first"))).select("doc_id", "line"))
