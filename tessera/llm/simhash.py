@@ -117,7 +117,7 @@ def near_duplicate_groups(documents: DataFrame, shingle_words: int = SHINGLE_WOR
 def drop_near_duplicates(documents: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
     """Keep one document of each group, the one with the smallest id; columns unchanged.
 
-    Rows that share that id with different texts are told apart by their place in the table.
+    Ids should be unique: rows that share one stay or go together.
     """
     groups = near_duplicate_groups(documents, shingle_words)
     others = groups.where("doc_id != component_id").select(F.col("doc_id").alias("dropped"))
