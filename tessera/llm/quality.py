@@ -1,16 +1,21 @@
 """Quality rules whose cutoffs come with a guarantee for good documents.
 
 Each rule rejects documents with too high a share of symbols, repeated words or repeated
-lines.  Its cutoff is chosen per language on labelled documents: only cutoffs for which an
-exact binomial test shows that few good documents are rejected may be used, at a level
-corrected for all cutoffs tried.  Where labels don't suffice for that proof, a rule is off.
+lines.  The cutoffs are chosen per language on labelled documents: they are tightened step by
+step, as long as an exact binomial test shows that all rules together reject few good
+documents.  As testing ends with the first step that fails, the level needs no correction for
+the number of steps, only for that of languages.
 """
 
 from __future__ import annotations
 
 import math
+from collections import defaultdict
+from collections.abc import Iterator
+from itertools import product
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import numpy as np
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.llm.common import WORD, read_table, saved, with_small, words_of
@@ -26,6 +31,8 @@ CUTOFFS = (0.01, 0.02, 0.05, 0.1, 0.15, 0.2, 0.3, 0.4, 0.5, 0.7)
 #: and all such statements hold together with this confidence.
 MAX_FALSE_REJECTION = 0.03
 CONFIDENCE = 0.95
+#: In languages with so many good labels, one in ``SPARED`` isn't tested on but helps to order the steps.
+PLENTY, SPARED = 1000, 4
 
 
 def _repeated_words(windows: DataFrame) -> DataFrame:
@@ -68,41 +75,86 @@ def shares() -> dict[str, Column]:
             for rule, (part, whole) in parts.items()}
 
 
-def log_binomial_tail(k: Column, n: Column, rate: float) -> Column:
+def log_binomial_tail(k: int, n: int, rate: float) -> float:
     """The logarithm of the chance of at most ``k`` hits in ``n`` draws at this rate."""
-    none = n * F.lit(math.log1p(-rate))
-    odds = math.log(rate) - math.log1p(-rate)
+    hit, miss = math.log(rate), math.log1p(-rate)
+    return float(np.logaddexp.reduce([math.lgamma(n + 1) - math.lgamma(i + 1) - math.lgamma(n - i + 1) + i * hit + (n - i) * miss
+                                      for i in range(k + 1)]))
 
-    def add(state: Column, i: Column) -> Column:
-        term = state["term"] + F.log((n - i + 1) / i) + odds
-        high, low = F.greatest(state["total"], term), F.least(state["total"], term)
-        return F.struct(term.alias("term"), (high + F.log1p(F.exp(low - high))).alias("total"))
 
-    hits = F.filter(F.sequence(F.lit(0).cast("long"), k), lambda i: i > 0)
-    return F.aggregate(hits, F.struct(none.alias("term"), none.alias("total")), add, lambda s: s["total"])
+def tightening_steps(over: np.ndarray, poor: np.ndarray, other: np.ndarray) -> Iterator[tuple[int, ...]]:
+    """Ever stricter cutoffs for all rules, as places in ``CUTOFFS``; the place after its end is off.
+
+    ``over`` has, for each group of documents, how many cutoffs its shares exceed.  The next
+    cutoff is the one over which poor documents are most frequent among those not rejected
+    yet; its rule gets there by way of all laxer ones.
+    """
+    at = [len(CUTOFFS)] * len(RULES)
+    while True:
+        left = (over <= at).all(axis=1)
+        ways = []
+        for rule in range(len(RULES)):
+            for cutoff in range(at[rule]):
+                new = left & (over[:, rule] > cutoff)
+                if hits := int(poor[new].sum()):
+                    ways.append((hits / (hits + int(other[new].sum())), cutoff, hits, rule))
+        if not ways:
+            return
+        _, cutoff, _, rule = max(ways)
+        while at[rule] > cutoff:
+            at[rule] -= 1
+            yield tuple(at)
+
+
+def proven_cutoffs(over: np.ndarray, good: np.ndarray, spare: np.ndarray, poor: np.ndarray, other: np.ndarray,
+                   level: float) -> tuple[float | None, ...]:
+    """One language's cutoff for each rule, None where it stays off.
+
+    The arrays count the documents of each group in ``over``.  Steps are tested in turn on
+    ``good`` until one fails; their order comes from other documents only, so each test may
+    use the whole ``level``.  What rejects less than a proven step is proven too: of all
+    that, the cutoffs are taken that reject the most poor documents beyond the good ones they
+    reject, the laxest of equals.
+    """
+    total, proven = int(good.sum()), (len(CUTOFFS),) * len(RULES)
+    for step in tightening_steps(over, poor, other + spare):
+        out = int(good[(over > step).any(axis=1)].sum())
+        if out >= MAX_FALSE_REJECTION * total or log_binomial_tail(out, total, MAX_FALSE_REJECTION) > level:
+            break
+        proven = step
+    gain = poor - good - spare
+    best = max(product(*[range(at, len(CUTOFFS) + 1) for at in proven]),
+               key=lambda step: (int(gain[(over > step).any(axis=1)].sum()), sum(step)))
+    return tuple(CUTOFFS[at] if at < len(CUTOFFS) else None for at in best)
 
 
 def choose_cutoffs(measured: DataFrame, labels: DataFrame) -> DataFrame:
-    """The cutoff of each rule per language: ``of``, ``rule`` and ``cutoff``.
+    """The cutoffs per language: ``of`` and a column for each rule, null where it stays off.
 
-    ``labels`` has ``doc_id`` and ``quality``, 1 for good; null ones don't count.  Among the
-    proven cutoffs the one that rejects the most poor documents beyond the good ones it
-    rejects is taken, the highest of equals; if none gains anything, the rule stays off.
+    ``labels`` has ``doc_id`` and ``quality``, 1 for good; null ones don't count.  Only counts
+    come to the driver, and only for languages with enough good documents for any proof.
     """
-    judged = measured.join(labels.where("quality is not null").select("doc_id", "quality"), "doc_id")
-    tried = F.explode(F.array(*[F.struct(F.lit(rule).alias("rule"), share.alias("share"), F.lit(c).alias("cutoff"))
-                                for rule, share in shares().items() for c in CUTOFFS])).alias("test")
-    good, over = F.col("quality") == 1, F.col("test.share") > F.col("test.cutoff")
-    counts = saved(judged.select("lang", "quality", tried)
-                   .groupBy(F.col("lang").alias("of"), "test.rule", "test.cutoff").agg(
-                       F.count_if(good).alias("good"), F.count_if(good & over).alias("good_out"),
-                       F.count_if(~good & over).alias("poor_out")))
-    rate = MAX_FALSE_REJECTION / len(RULES)
-    level = math.log((1 - CONFIDENCE) / max(1, counts.count()))
-    possible = counts.where((F.col("poor_out") > F.col("good_out")) & (F.col("good_out") < rate * F.col("good")))
-    proven = possible.where(log_binomial_tail(F.col("good_out"), F.col("good"), rate) <= level)
-    return proven.groupBy("of", "rule").agg(
-        F.max_by("cutoff", F.struct(F.col("poor_out") - F.col("good_out"), "cutoff")).alias("cutoff"))
+    labelled = labels.where("quality is not null").select("doc_id", "quality")
+    exceeded = [sum((share > c).cast("int") for c in CUTOFFS).alias(rule) for rule, share in shares().items()]
+    is_good, is_spare = F.col("quality") == 1, F.pmod(F.xxhash64("doc_id"), F.lit(SPARED)) == 0
+    counts = (measured.select("doc_id", F.col("lang").alias("of"), *exceeded).join(labelled, "doc_id", "left")
+              .groupBy("of", *RULES).agg(
+                  F.count_if(is_good & ~is_spare).alias("good"), F.count_if(is_good & is_spare).alias("spare"),
+                  F.count_if(~is_good).alias("poor"), F.count_if(F.col("quality").isNull()).alias("other")))
+    least = math.log(1 - CONFIDENCE) / math.log1p(-MAX_FALSE_REJECTION)
+    of_language = F.sum(F.col("good") + F.col("spare")).over(Window.partitionBy("of"))
+    groups = defaultdict(list)
+    for row in counts.withColumn("labelled", of_language).where(F.col("labelled") >= least).drop("labelled").collect():
+        groups[row["of"]].append(row[1:])
+    chosen = []
+    for language, rows in groups.items():
+        table = np.array(rows, np.int64)
+        over, (good, spare, poor, other) = table[:, :len(RULES)], table[:, len(RULES):].T
+        if good.sum() + spare.sum() < PLENTY:
+            good, spare = good + spare, 0 * spare
+        chosen.append((language, *proven_cutoffs(over, good, spare, poor, other, math.log((1 - CONFIDENCE) / len(groups)))))
+    kind = measured.schema["lang"].dataType.simpleString()
+    return measured.sparkSession.createDataFrame(chosen, f"of {kind}, " + ", ".join(f"{rule} double" for rule in RULES))
 
 
 def base_failed() -> Column:
@@ -118,7 +170,7 @@ def judge(documents: DataFrame, labels: DataFrame) -> DataFrame:
     which no label can save.  Null languages form a group of their own.
     """
     measured = saved(measure(documents))
-    cutoffs = saved(choose_cutoffs(measured.where(~base_failed()), labels).groupBy("of").pivot("rule", list(RULES)).agg(F.max("cutoff")))
+    cutoffs = choose_cutoffs(measured.where(~base_failed()), labels)
     judged = with_small(measured, cutoffs, F.col("lang").eqNullSafe(F.col("of")))
     over = [F.coalesce(share > F.col(rule), F.lit(False))
             for rule, share in shares().items()]

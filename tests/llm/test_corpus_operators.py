@@ -126,6 +126,19 @@ def test_quality_counts_and_cutoffs(spark):
     assert quality.keep_good(documents, labels).count() == 1500
 
 
+def test_few_labels_prove_cutoffs_for_each_language(spark):
+    rows = [(1000 * n + i, " ".join(f"w{i}x{j}" + "###" * (i >= 150) for j in range(25)), lang)
+            for n, lang in enumerate(("de", "fr", None)) for i in range(160)]
+    # Some good documents repeat lines; that must not keep the symbols rule from its cutoff.
+    rows += [(5000 + i, "\n".join([" ".join(f"w{i}x{j}" for j in range(7))] * (1 + (i < 40)) + [f"a{i}x{j} b c" for j in range(9)])
+              + "#" * 12 * (i >= 600), "en") for i in range(700)]
+    rows += [(9000 + i, "few labels ### " + " ".join(f"w{i}x{j}###" for j in range(25)), "it") for i in range(20)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    labels = spark.createDataFrame([(i, int("#" not in text)) for i, text, _ in rows], "doc_id long, quality int")
+    kept = {r.doc_id for r in quality.judge(documents, labels).where("kept").collect()}
+    assert kept == {i for i, text, lang in rows if "#" not in text or lang == "it"}
+
+
 def test_secrets_have_their_places(spark):
     # The credentials are made up for the test.
     texts = {1: 'é Password = "abc123XYZ" x', 2: "key AKIA" + "A1" * 10, 3: "0123456789abcdef" * 2, 4: None, 5: "token=ab"}
