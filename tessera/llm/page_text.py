@@ -24,6 +24,8 @@ INLINE = frozenset("a abbr b bdi bdo br cite code del em font i img ins kbd labe
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 HIDDEN = frozenset("head iframe noscript object script select style svg template textarea title".split())
 CONTENT = frozenset(("article", "main"))
+#: Class names of these describe the layout of the page, not their own text.
+PAGE_WIDE = frozenset(("html", "body"))
 BOILERPLATE = frozenset("aside button dialog footer form header menu nav".split())
 #: Words in a class, id or role that mark menus, adverts, notices and reader comments.
 MARKED = re.compile(r"(?<![a-z])(ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|masthead|menu|"
@@ -61,7 +63,9 @@ class Blocks(HTMLParser):
                 self.leave(name, tag)
         if tag not in VOID:
             names = " ".join(v or "" for k, v in attrs if k in ("class", "id", "role")).lower()
-            kind = (1 if tag in CONTENT else -1 if MARKED.search(names) or tag in BOILERPLATE else 0)
+            main = any(k == "role" and "main" in (v or "").lower().split() for k, v in attrs)
+            marked = tag not in PAGE_WIDE and MARKED.search(names)
+            kind = 1 if tag in CONTENT or main else -1 if marked or tag in BOILERPLATE else 0
             self.opened += 1
             self.open.append((tag, kind * self.opened))
 
@@ -84,6 +88,9 @@ class Blocks(HTMLParser):
             return
         if not self.text or not "".join(self.text).strip():
             self.around = tuple(self.open)
+        elif data.strip():
+            # A marked inline element that has ended holds only a part of the block, and says nothing of the rest.
+            self.around = tuple((tag, kind if (tag, kind) in self.open else 0) for tag, kind in self.around)
         self.text.append(data)
         if any(tag == "a" for tag, _ in self.open):
             self.linked += len(data)

@@ -164,6 +164,15 @@ def test_main_text_of_a_page():
     assert page_text.main_text("") == ""
 
 
+def test_marks_count_only_for_the_text_they_hold():
+    words = "word " * 30 + "end"
+    for tag in ("<html class='no-js cookies'><body>", "<body class='has-sidebar'>", "<body class=navbar-fixed>"):
+        assert page_text.main_text(f"{tag}<p>{words}</p><div class=sidebar>{words}</div>") == words
+    assert page_text.main_text(f"<p><span class=notice>Note:</span> {words}</p>") == f"Note: {words}"
+    assert page_text.main_text(f"<p>{words}</p><p><span class=advert>{words}</span></p>") == words
+    assert page_text.main_text("<div role=main><p>Short.</p></div><div class=menu>Home</div>") == "Short."
+
+
 def test_largest_products_match_brute_force(spark):
     rng = np.random.default_rng(5)
     vectors = rng.normal(size=(300, 8)) * rng.uniform(0.1, 3, size=(300, 1))
