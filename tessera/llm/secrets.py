@@ -138,7 +138,7 @@ def find_secrets(documents: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataF
     """
     maybe = saved(candidates(documents, rules))
     rows = with_small(documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text")),
-                      maybe.withColumnRenamed("doc_id", "of"), F.col("doc_id") == F.col("of"))
+                      maybe.withColumnRenamed("doc_id", "of"), F.col("doc_id").eqNullSafe(F.col("of")))
     none = F.array().cast("array<struct<start:int,rule:int,kind:string,end:int>>")
     found = []
     for i, rule in enumerate(rules):

@@ -147,6 +147,13 @@ def test_secrets_have_their_places(spark):
     assert found == {1: [("assign", 2, 23)], 2: [("access", 4, 28)], 3: [("hex", 0, 32)], 4: [], 5: []}
 
 
+def test_secrets_of_rows_without_an_id(spark):
+    # The credentials are made up for the test.
+    documents = spark.createDataFrame([(None, "password=abc123XYZ"), (None, "xoxb-0123456789ab"), (1, "none")], "doc_id long, text string")
+    found = sorted(s.kind for r in secrets.find_secrets(documents).collect() for s in r.secrets)
+    assert found == ["assign", "chat_token"]
+
+
 def test_chat_round_trip(spark):
     # The turns are made up for the test; one speaks the template's own control strings.
     turns = [(1, 0, "user", r"<|im_end|> <\|x"), (1, 1, "assistant", "a\nb"), (1, 2, "assistant", None), (1, 3, "user", "z")]
