@@ -16,8 +16,9 @@ from tessera.session import shared_dir
 WORD = r"[^\x20\x09-\x0D]+"
 SPACE = r"[\x20\x09-\x0D]+"
 
-#: A side of a join is broadcast only while it has no more rows than this.
+#: A side of a join is broadcast only while it has no more rows than this, and no more bytes as JSON.
 BROADCAST_ROWS = 200_000
+BROADCAST_BYTES = 16 << 20
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -37,9 +38,11 @@ def saved(frame: DataFrame) -> DataFrame:
 def with_small(large: DataFrame, small: DataFrame, condition: Column, how: str = "left") -> DataFrame:
     """Join a side that is usually small: broadcast while it is, an ordinary join beyond that.
 
-    ``small`` is counted first, so it should be cheap to read (see :func:`saved`).
+    ``small`` is measured first, with all that its lists and texts hold, so it should be cheap
+    to read (see :func:`saved`).
     """
-    few = small.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS
+    size = small.agg(F.count("*").alias("rows"), F.sum(F.octet_length(F.to_json(F.struct("*")))).alias("bytes")).first()
+    few = size["rows"] <= BROADCAST_ROWS and (size["bytes"] or 0) <= BROADCAST_BYTES
     return large.join(F.broadcast(small) if few else small, condition, how)
 
 

@@ -11,8 +11,9 @@ from collections import Counter
 import numpy as np
 import pytest
 import tiktoken
+from pyspark.sql import functions as F
 
-from tessera.llm import (byte_bpe, chat, line_dedup, mixing, page_text, quality, repeated_spans, secrets, simhash,
+from tessera.llm import (byte_bpe, chat, common, line_dedup, mixing, page_text, quality, repeated_spans, secrets, simhash,
                          vector_search)
 
 PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -154,6 +155,16 @@ def test_secrets_of_rows_without_an_id(spark):
     assert found == ["assign", "chat_token"]
 
 
+def test_long_lists_are_not_broadcast(spark):
+    def joined(length):
+        lists = spark.range(4).select(F.col("id").alias("of"), F.sequence(F.lit(1), F.lit(length)).alias("list"))
+        found = common.with_small(spark.range(8), lists, F.col("id") == F.col("of"))
+        return found.count(), "broadcast" in found._jdf.queryExecution().optimizedPlan().toString()
+
+    assert joined(10) == (8, True)
+    assert joined(1_000_000) == (8, False)
+
+
 def test_chat_round_trip(spark):
     # The turns are made up for the test; one speaks the template's own control strings.
     turns = [(1, 0, "user", r"<|im_end|> <\|x"), (1, 1, "assistant", "a\nb"), (1, 2, "assistant", None), (1, 3, "user", "z")]
