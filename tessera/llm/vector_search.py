@@ -30,16 +30,15 @@ SLACK = 1e-9
 def scaled(vectors: DataFrame, vector: str, scale: float) -> DataFrame:
     """``vec_id``, the whole numbers floor(``scale`` * x) as ``values``, and their ``length``.
 
-    Left out are null vectors, those with a null or non-finite component, and those so long
-    that a product with themselves doesn't fit a long.
+    Left out are null vectors and those with a component that is null, not finite or, scaled,
+    beyond a long.
     """
     doubles = F.col(vector).cast("array<double>")
-    finite = F.forall(doubles, lambda x: x.isNotNull() & (F.abs(x) < F.lit(float("inf"))) & ~F.isnan(x))
-    square = F.aggregate(doubles, F.lit(0.0), lambda total, x: total + x * x * (scale * scale))
+    fits = F.forall(doubles, lambda x: x.isNotNull() & (F.abs(x * F.lit(float(scale))) < F.lit(2.0 ** 63)))
     values = F.transform(doubles, lambda x: F.floor(x * F.lit(float(scale))))
-    usable = F.when(F.coalesce(finite, F.lit(False)), F.when(square < 2.0 ** 62, values))
+    usable = F.when(F.coalesce(fits, F.lit(False)), values)
     return (vectors.select("vec_id", usable.alias("values")).where("values is not null")
-            .withColumn("length", F.sqrt(F.aggregate("values", F.lit(0.0), lambda total, x: total + x * x))))
+            .withColumn("length", F.sqrt(F.aggregate("values", F.lit(0.0), lambda total, x: total + x.cast("double") * x))))
 
 
 def _buckets(vectors: DataFrame, rows: int) -> DataFrame:
@@ -73,10 +72,14 @@ class Best:
         self.least = np.full(len(ids), -np.inf)
 
     def add(self, query: int, ids: np.ndarray, scores: np.ndarray) -> None:
-        kept = (ids != self.ids[query]) & (scores >= self.least[query])
+        kept = (ids != self.ids[query]) & (scores.astype(float) >= self.least[query])
+        try:
+            new = scores[kept].astype(np.int64)
+        except OverflowError:
+            raise OverflowError(f"a product of vector {self.ids[query]} doesn't fit a long") from None
         ids = np.concatenate((self.found[query][0], ids[kept]))
-        scores = np.concatenate((self.found[query][1], scores[kept]))
-        best = np.lexsort((ids, -scores))[:self.k]
+        scores = np.concatenate((self.found[query][1], new))
+        best = np.lexsort((ids, ~scores))[:self.k]
         self.found[query] = ids[best], scores[best]
         if len(best) == self.k:
             self.least[query] = scores[best[-1]]
@@ -85,7 +88,10 @@ class Best:
         """Take in one bucket, its vectors sorted by length, longest first."""
         lengths = np.sqrt((vectors.astype(float) ** 2).sum(1))
         longest = lengths[0]
-        exact = float if self.lengths.max() * longest < 2.0 ** 52 else np.int64
+        largest = self.lengths.max() * longest
+        # Python's own numbers, as objects, never overflow.
+        exact = float if largest < 2.0 ** 52 else np.int64 if largest < 2.0 ** 62 else object
+        directions = vectors / np.maximum(lengths, 1)[:, None]
         queries, vectors = self.queries.astype(exact), vectors.astype(exact)
         with np.errstate(divide="ignore", invalid="ignore"):
             cosine = np.where(self.least <= 0, -1.0, self.least / (self.lengths * longest)) - SLACK
@@ -93,18 +99,17 @@ class Best:
         by_length = np.flatnonzero(cosine < HIGH_COSINE)
         if len(by_length):
             enough = np.searchsorted(-lengths, -shortest[by_length].min(), side="right")
-            products = (queries[by_length] @ vectors[:enough].T).astype(np.int64)
+            products = queries[by_length] @ vectors[:enough].T
             for query, scores in zip(by_length, products):
                 self.add(query, ids[:enough], scores)
-        directions = vectors / np.maximum(lengths, 1)[:, None]
         for query in np.flatnonzero((cosine >= HIGH_COSINE) & (cosine <= 1)):
-            own = queries[query] / self.lengths[query]
+            own = self.queries[query] / self.lengths[query]
             near = np.ones(len(ids), bool)
             for axis in np.argsort(-np.abs(own))[:FOCUS]:
                 angle, spread = np.arccos(np.clip(own[axis], -1, 1)), np.arccos(cosine[query])
                 near &= directions[:, axis] >= np.cos(min(np.pi, angle + spread)) - SLACK
                 near &= directions[:, axis] <= np.cos(max(0.0, angle - spread)) + SLACK
-            self.add(query, ids[near], (vectors[near] @ queries[query]).astype(np.int64))
+            self.add(query, ids[near], vectors[near] @ queries[query])
 
 
 def largest_products(queries: DataFrame, vectors: DataFrame, k: int) -> DataFrame:

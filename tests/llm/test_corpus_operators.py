@@ -203,6 +203,17 @@ def test_largest_products_match_brute_force(spark):
     assert {tuple(r) for r in found} == expected
 
 
+def test_long_vectors_are_found_and_overflow_is_an_error(spark):
+    def best(*vectors):
+        scaled = vector_search.scaled(spark.createDataFrame(list(enumerate(vectors)), "vec_id long, v array<double>"), "v", 1024)
+        return [tuple(r) for r in vector_search.largest_products(scaled.where("vec_id = 0"), scaled, 2).orderBy("rank").collect()]
+
+    assert best([1.0, 0.0], [4e6, 1.0], [3e12, 1.0], [2.0, 2.0]) == [(0, 1, 2, 3 * 10 ** 12 << 20), (0, 2, 1, 4 * 10 ** 6 << 20)]
+    assert best([4e6, 0.0], [1.0, 5e6], [2.0, 0.0]) == [(0, 1, 2, 8 * 10 ** 6 << 20), (0, 2, 1, 4 * 10 ** 6 << 20)]
+    with pytest.raises(Exception, match="doesn't fit a long"):
+        best([4e6, 0.0], [4e6, 0.0])
+
+
 def rows0(vectors):
     return vectors[0].tolist()
 
