@@ -9,7 +9,7 @@ values to full relative accuracy, and twisted factorisations the vector that bel
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -71,7 +71,7 @@ def squared_singular_values(diagonal: np.ndarray, above: np.ndarray) -> np.ndarr
             if n == 1:
                 found.append(taken + q[0])
                 break
-            cut = next((i for i in range(n - 2, -1, -1) if e[i] <= EPS ** 2 * (taken + min(q[i], q[i + 1]))), None)
+            cut = next((i for i in range(n - 2, -1, -1) if e[i] <= max(1e4 * tiny, EPS ** 2 * (taken + min(q[i], q[i + 1])))), None)
             if cut is not None:
                 blocks.append((q[:cut + 1], e[:cut], taken))
                 q, e = q[cut + 1:], e[cut + 1:]
@@ -156,3 +156,123 @@ def principal_directions(triangle: np.ndarray, k: int) -> tuple[np.ndarray, np.n
     values = squared_singular_values(diagonal, above)
     values = values[:k][values[:k] > NO_VARIANCE * values[0]]
     return values * size ** 2, right @ twisted_vectors(diagonal, above, values)
+
+
+# ------------------------------------------------------------------ vectors in tables
+
+def usable_vectors(vectors: DataFrame, vector: str, scale: float, offset: int) -> DataFrame:
+    """``vec_id`` and the whole numbers floor(``scale`` * c) + ``offset`` as ``x``.
+
+    Null vectors and those with a null or non-finite entry are left out.
+    """
+    entries = F.col(vector).cast("array<double>")
+    finite = F.forall(entries, lambda c: c.isNotNull() & (F.abs(c) < F.lit(float("inf"))))
+    return vectors.where(F.coalesce(finite, F.lit(False))).select(
+        "vec_id", F.transform(entries, lambda c: F.floor(c * F.lit(float(scale))) + F.lit(offset)).alias("x"))
+
+
+def _matrices(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+    """Each batch with its vectors ``x`` as the rows of a matrix, up to :data:`BLOCK_ROWS` at a time."""
+    for batch in batches:
+        for start in range(0, len(batch), BLOCK_ROWS):
+            block = batch.slice(start, BLOCK_ROWS)
+            x = block.column(block.schema.get_field_index("x"))
+            sizes = np.diff(x.offsets.to_numpy())
+            if len(set(sizes.tolist())) > 1:
+                raise ValueError("all vectors must have the same number of dimensions")
+            yield block, x.flatten().to_numpy().reshape(len(block), -1)
+
+
+def _sums(vectors: DataFrame) -> tuple[int, np.ndarray]:
+    """The number of vectors and their sum."""
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block, x in _matrices(batches):
+            yield pa.RecordBatch.from_pydict({"n": pa.array([len(block)], pa.int64()),
+                                              "sums": pa.array([x.sum(0)], pa.list_(pa.int64()))})
+
+    parts = vectors.select("x").mapInArrow(add, "n long, sums array<long>")
+    rows = (parts.select("n", F.posexplode("sums")).groupBy("pos")
+            .agg(F.sum("n").alias("n"), F.sum("col").alias("total")).orderBy("pos").collect())
+    if len({row.n for row in rows}) > 1:
+        raise ValueError("all vectors must have the same number of dimensions")
+    return (rows[0].n if rows else 0), np.array([row.total for row in rows], np.int64)
+
+
+def _triangle(vectors: DataFrame, n: int, sums: np.ndarray) -> np.ndarray:
+    """The triangular factor of all centred vectors, reduced block by block and then pair by pair."""
+    d = len(sums)
+
+    def reduced(blocks: Iterable[np.ndarray]) -> Iterator[pa.RecordBatch]:
+        triangle = np.zeros((0, d))
+        for block in blocks:
+            triangle = np.linalg.qr(np.vstack([triangle, block]), mode="r")
+        yield pa.RecordBatch.from_pydict({"r": pa.array([triangle.tobytes()], pa.binary())})
+
+    def of_vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return reduced((n * x - sums) / n for _, x in _matrices(batches))
+
+    def of_triangles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return reduced(np.frombuffer(r.as_py()).reshape(-1, d) for batch in batches for r in batch.column(0))
+
+    triangles = vectors.select("x").mapInArrow(of_vectors, "r binary")
+    merged = triangles.repartition(MERGING_TASKS).mapInArrow(of_triangles, "r binary")
+    last = np.frombuffer(merged.repartition(1).mapInArrow(of_triangles, "r binary").first()["r"]).reshape(-1, d)
+    return np.vstack([last, np.zeros((d - len(last), d))])
+
+
+def whiten(vectors: DataFrame, k: int, vector: str = "embedding", scale: float = 1024, offset: int = 0) -> DataFrame:
+    """Project every vector on the ``k`` directions of greatest variance, each scaled to variance 1.
+
+    Vectors are first turned into whole numbers, floor(``scale`` * c) + ``offset``, which makes
+    their sums exact.  Returns ``vec_id``, the number ``n`` of vectors, the exact ``deviation``
+    sum((n * x - sum of all x)^2), the list ``whitened`` of up to ``k`` values, and the list
+    ``explained`` with each direction's share of all variance.
+
+    Null vectors and those with a null or non-finite entry are left out.  Vectors without an id
+    and repeated rows count like any others; other columns are ignored.  Directions without variance
+    are left out, so equal vectors get empty lists.  Vectors of different dimensions are an error,
+    as is a deviation beyond a long.
+    """
+    ship_library(vectors.sparkSession)
+    kind = vectors.schema["vec_id"].dataType.simpleString()
+    whole = saved(usable_vectors(vectors, vector, scale, offset))
+    n, sums = _sums(whole)
+    columns = f"vec_id {kind}, n long, deviation long, whitened array<double>, explained array<double>"
+    if not len(sums):
+        nothing = F.array().cast("array<double>")
+        return whole.select("vec_id", F.lit(whole.count()).alias("n"), F.lit(0).cast("long").alias("deviation"),
+                            nothing.alias("whitened"), nothing.alias("explained"))
+    triangle = _triangle(whole, n, sums)
+    squares, directions = principal_directions(triangle, k)
+    shares = squares / (triangle ** 2).sum() if len(squares) else squares
+    projection = directions / np.sqrt(squares / n)
+
+    def project(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block, x in _matrices(batches):
+            apart = n * x - sums
+            if (apart.astype(float) ** 2).sum(1).max() >= 2.0 ** 63:
+                raise OverflowError("a vector's deviation does not fit a long")
+            yield pa.RecordBatch.from_arrays(
+                [block.column(0), pa.array([n] * len(block), pa.int64()), pa.array((apart ** 2).sum(1)),
+                 pa.array(list(apart / n @ projection), pa.list_(pa.float64())),
+                 pa.array([shares] * len(block), pa.list_(pa.float64()))],
+                names=["vec_id", "n", "deviation", "whitened", "explained"])
+
+    return whole.mapInArrow(project, columns)
+
+
+def identity_error(whitened: DataFrame, k: int) -> float:
+    """How far the covariance of ``whitened`` is from the identity, at its worst entry; 0 without any."""
+    pairs = [(i, j) for i in range(k) for j in range(i + 1)]
+    entries = whitened.agg(*(F.covar_pop(F.get("whitened", F.lit(i)), F.get("whitened", F.lit(j))) for i, j in pairs)).first()
+    return max((abs(entry - (i == j)) for entry, (i, j) in zip(entries, pairs) if entry is not None), default=0.0)
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The eight strongest whitened components of every embedding, one row each, with how well they fit."""
+    k = 8
+    whitened = saved(whiten(read_table(spark, folder, "embeddings"), k, offset=100_000))
+    return whitened.select(
+        "vec_id", "n", "deviation", F.posexplode(F.arrays_zip("whitened", "explained")).alias("place", "value")).select(
+        "vec_id", (F.col("place") + 1).alias("component"), "n", "deviation", "value.whitened", "value.explained",
+        F.lit(identity_error(whitened, k)).alias("identity_error"))
