@@ -41,7 +41,7 @@ def map_field(map_col: str = "raw_record") -> Field:
 def source_date_of(member) -> Column:
     """The yyyyMMdd date in a member's file name; NULL when the name carries none."""
     member = F.col(member) if isinstance(member, str) else member
-    digits = F.regexp_extract(member, r"(?:^|/)(\d{8})\.csv$", 1)
+    digits = F.regexp_extract(member, r"(?:^|/)(\d{8})\.(?i:csv)$", 1)
     return F.try_to_date(F.nullif(digits, F.lit("")), "yyyyMMdd")
 
 

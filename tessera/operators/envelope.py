@@ -80,3 +80,26 @@ def upsert_changed(target: DataFrame | None, staged: DataFrame, key: list[str] =
 def reconcile_load(staged: DataFrame, target: DataFrame, key: list[str] = RECORD_KEY) -> DataFrame:
     """Staged record keys missing from the target after a load (empty means complete)."""
     return staged.select(*key).distinct().join(target.select(*key), key, "left_anti")
+
+
+def correction_log(rows: DataFrame, payload_cols: list[str], key: list[str] = RECORD_KEY,
+                   ts: str = "ingested_at") -> DataFrame:
+    """Every value that a later delivery of a record changed: ``column_name``, ``old_value``, ``new_value``.
+
+    Each delivery is compared with the one before it; '' counts as NULL, and rows equal in key and
+    ``ts`` are one delivery.  Digests tell which records changed at all, so only those few carry
+    their payload through the comparison.
+    """
+    values = F.array(*[blank_to_null(F.col(c).cast("string")) for c in payload_cols])
+    texts = rows.select(*key, ts, values.alias("values"))
+    changed = (texts.select(*key, F.sha2(F.to_json("values"), 256).alias("digest")).groupBy(*key)
+                    .agg(F.min("digest").alias("least"), F.max("digest").alias("greatest"))
+                    .where("least != greatest").select(*key))
+    deliveries = texts.join(changed, key, "left_semi").dropDuplicates([*key, ts])
+    before = F.lag("values").over(Window.partitionBy(*key).orderBy(ts))
+    names = F.array(*[F.lit(c.lower()) for c in payload_cols])
+    compared = F.arrays_zip(names.alias("column_name"), F.col("before").alias("old_value"),
+                            F.col("values").alias("new_value"))
+    differing = F.filter(compared, lambda v: ~v["old_value"].eqNullSafe(v["new_value"]))
+    return (deliveries.withColumn("before", before).where(F.col("before").isNotNull())
+                      .select(*key, ts, F.inline(differing).alias("column_name", "old_value", "new_value")))

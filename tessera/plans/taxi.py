@@ -53,12 +53,16 @@ def trip_fingerprint() -> F.Column:
                            F.col("dolocationid"), F.format_string("%.2f", F.col("total_amount")))
 
 
-def dedupe_by_fingerprint(df: DataFrame) -> DataFrame:
-    """One row per trip_id: the copy from the earliest file; the remaining
-    columns break ties so the choice is repeatable."""
+def copy_number() -> F.Column:
+    """Numbers the copies of each trip_id from 1, those of the earliest file first; the
+    remaining columns break ties so the order is repeatable."""
     order = [F.col("_source_file").asc()] + [F.col(c).asc_nulls_last() for c in TRIP_FIELD_NAMES]
-    w = Window.partitionBy("trip_id").orderBy(*order)
-    return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
+    return F.row_number().over(Window.partitionBy("trip_id").orderBy(*order))
+
+
+def dedupe_by_fingerprint(df: DataFrame) -> DataFrame:
+    """One row per trip_id: the copy from the earliest file."""
+    return df.withColumn("_rn", copy_number()).where(F.col("_rn") == 1).drop("_rn")
 
 
 def clean_trips(raw: DataFrame) -> DataFrame:
@@ -67,6 +71,50 @@ def clean_trips(raw: DataFrame) -> DataFrame:
                                                 "_source_file", "_source_year", "_source_month")
 
 
+def trip_outcomes(raw: DataFrame) -> DataFrame:
+    """Every raw trip with its ``outcome``: KEPT by :func:`clean_trips`, REPEATED if it keeps another
+    copy, or the first rule that the trip breaks.  Only valid trips are shuffled."""
+    pick, drop = F.col("tpep_pickup_datetime"), F.col("tpep_dropoff_datetime")
+
+    def bad(amount: str) -> F.Column:
+        return F.col(amount).isNull() | (F.col(amount) < 0)
+
+    broken = (F.when(pick.isNull() | drop.isNull(), "MISSING_TIME").when(drop < pick, "NEGATIVE_DURATION")
+               .when(bad("trip_distance"), "BAD_DISTANCE").when(bad("fare_amount"), "BAD_FARE")
+               .when(bad("total_amount"), "BAD_TOTAL"))
+    judged = raw.withColumn("outcome", broken)
+    valid = judged.where(F.col("outcome").isNull()).withColumn("trip_id", trip_fingerprint())
+    valid = valid.withColumn("outcome", F.when(copy_number() == 1, "KEPT").otherwise("REPEATED")).drop("trip_id")
+    return judged.where(F.col("outcome").isNotNull()).unionByName(valid)
+
+
+def travel_times(fact: DataFrame, zones: DataFrame, times: DataFrame) -> DataFrame:
+    """Median and 90th percentile of the minutes between two zones, by part of the day.
+
+    Trips are counted per minute of duration first, which tasks do before any shuffle.  The
+    exact percentiles come from running totals of these counts, so a busy zone needs no sort of
+    its trips.  Both dimensions are small whatever the number of trips.
+    """
+    group = ["pickup_location_key", "dropoff_location_key", "day_period"]
+    periods = F.broadcast(times.select("time_key", "day_period"))
+    per_minute = (fact.where("pickup_location_key is not null and dropoff_location_key is not null")
+                  .join(periods, "time_key").groupBy(*group, "trip_duration_minutes")
+                  .agg(F.count(F.lit(1)).alias("n"), F.sum("total_amount").alias("amount")))
+    whole = Window.partitionBy(*group)
+    so_far = whole.orderBy("trip_duration_minutes").rowsBetween(Window.unboundedPreceding, 0)
+    counted = per_minute.withColumn("up_to", F.sum("n").over(so_far)).withColumn("all", F.sum("n").over(whole))
+
+    def percentile(p: int) -> F.Column:
+        return F.min(F.when(F.col("up_to") * 100 >= F.col("all") * p, F.col("trip_duration_minutes")))
+
+    result = counted.groupBy(*group).agg(F.sum("n").alias("trips"), percentile(50).alias("median_minutes"),
+                                         percentile(90).alias("p90_minutes"), F.sum("amount").alias("revenue"))
+    for role in ("pickup", "dropoff"):
+        names = zones.select(F.col("location_key").alias(f"{role}_location_key"), F.col("zone").alias(f"{role}_zone"))
+        result = result.join(F.broadcast(names), f"{role}_location_key")
+    return result.select(*group, "pickup_zone", "dropoff_zone", "trips", "median_minutes", "p90_minutes", "revenue")
+
+
 def code_dimensions(clean: DataFrame) -> DataFrame:
     out = None
     for code_type, col, labels in CODE_DIMENSIONS:
@@ -175,7 +223,7 @@ def run_trip_pipeline(spark: SparkSession, folder: str, store: TableStore | None
         "time_keys": Q.relationships(written, ["time_key"], times, ["time_key"]).count(),
     }
     return {"store": store, "ledger_rows": appended, "failed": failed, "fact": written, "tests": tests,
-            "clean": clean, "zones": zones, "codes": codes, "dates": dates}
+            "clean": clean, "zones": zones, "codes": codes, "dates": dates, "times": times}
 
 
 # ------------------------------------------------------------------ named queries
@@ -237,6 +285,21 @@ def trips_by_zone_and_day(spark: SparkSession, folder: str) -> DataFrame:
     return zone_day_summary(fact, zones, D.observed_date_dimension(clean, "tpep_pickup_datetime"))
 
 
+def trip_cleaning_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows and money per file and outcome of cleaning; dropped trips go to a quarantine table."""
+    store = store_for(spark, "trips_audit")
+    outcomes = store.overwrite(trip_outcomes(raw_trips(spark, folder)), "silver", "trip_outcomes")
+    store.overwrite(outcomes.where("outcome != 'KEPT'"), "silver", "trips_quarantine")
+    return (outcomes.groupBy(F.col("_source_file").alias("source_file"), "outcome")
+                    .agg(F.count(F.lit(1)).alias("row_count"), F.sum("total_amount").alias("total_amount")))
+
+
+def zone_travel_times(spark: SparkSession, folder: str) -> DataFrame:
+    """Typical and slow travel times between zones, from the written star schema."""
+    out = run_trip_pipeline(spark, folder)
+    return travel_times(out["fact"], out["zones"], out["times"])
+
+
 def check_trip_relationships(spark: SparkSession, folder: str) -> DataFrame:
     clean = stg(spark, folder)
     return trip_relationships(clean, zone_dimension(read_table(spark, folder, ZONES)), code_dimensions(clean))

@@ -10,16 +10,19 @@ checks can run as a single Spark plan with column pruning down to the scan.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import registry as R
 from ..operators import clean as C
 from ..operators import dimensions as D
-from ..operators.envelope import RAW_COLUMNS, RECORD_KEY, fold_batches, reconcile_load, to_raw_envelope
+from ..operators.envelope import RAW_COLUMNS, RECORD_KEY, correction_log, fold_batches, reconcile_load, to_raw_envelope
 from ..functions.keys import json_sha256
 from ..functions.parse import blank_to_null
 from ..session import run_dir
+from ..sources.archives import LOADED, archive_records, archive_report
 from ..sources.landing import loadable_members, select_source_files
 from ..sources.tables import TableStore, read_table
 
@@ -27,6 +30,7 @@ LINEAGE = ["source_archive", "source_file", "source_row", "ingested_at"]
 TELEMETRY_TABLE = "smart_records"
 LABEL_TABLE = "failure_records"
 LISTING_TABLE = "landing_listing"
+ARCHIVE_TABLE = "landing_archives"
 
 
 class ContractError(RuntimeError):
@@ -304,3 +308,32 @@ def fct_failure_event_all(spark: SparkSession, folder: str) -> DataFrame:
 def fct_failure_event_mc1(spark: SparkSession, folder: str) -> DataFrame:
     """Failure event fact of the target cohort."""
     return Layers(spark, folder).fct_event_mc1
+
+
+# ------------------------------------------------------------ archives and corrections
+
+def load_archives(store: TableStore, archives: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Load the members that keep the CSV format from ZIP archives into the raw layer, whole files only.
+
+    Returns the raw table and the written report, which also accounts for what was left out.
+    """
+    report = store.overwrite(archive_report(archives, R.CSV_COLUMNS), RAW_LAYER, "archive_report")
+    loadable = report.where(F.col("status") == LOADED).select("archive", "member")
+    now = dt.datetime.now(dt.timezone.utc)
+    records = archive_records(archives, loadable, R.CSV_COLUMNS).withColumn("ingested_at", F.lit(now))
+    return load_raw_layer(store, records, "smart_raw", R.CSV_COLUMNS), report
+
+
+def telemetry_archive_report(spark: SparkSession, folder: str) -> DataFrame:
+    """What became of every file in the newly delivered archives."""
+    return archive_report(read_table(spark, folder, ARCHIVE_TABLE), R.CSV_COLUMNS)
+
+
+def telemetry_archive_load(spark: SparkSession, folder: str) -> DataFrame:
+    """The raw table after loading the newly delivered archives."""
+    return load_archives(store_for(spark, "archives"), read_table(spark, folder, ARCHIVE_TABLE))[0]
+
+
+def telemetry_correction_log(spark: SparkSession, folder: str) -> DataFrame:
+    """Every telemetry value that a re-delivered file changed."""
+    return correction_log(raw_telemetry(spark, folder), R.CSV_COLUMNS)
