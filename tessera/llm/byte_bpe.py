@@ -24,7 +24,8 @@ import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm.common import read_table, ship_library
+from tessera.llm.common import read_table
+from tessera.session import ship_library
 
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 

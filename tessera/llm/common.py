@@ -2,14 +2,9 @@
 
 from __future__ import annotations
 
-import os
-import shutil
-import tempfile
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-import tessera
 from tessera.session import shared_dir
 
 #: Words are runs of anything but space and the control characters tab to carriage return.
@@ -57,17 +52,3 @@ def count_words(text: Column) -> Column:
     empty = (F.element_at(pieces, 1) == "").cast("long")
     last = ((F.size(pieces) > 1) & (F.element_at(pieces, -1) == "")).cast("long")
     return F.size(pieces).cast("long") - empty - last
-
-
-_shipped: set[str] = set()
-
-
-def ship_library(spark: SparkSession) -> None:
-    """Send this package to the executors, so that Python tasks can import it anywhere."""
-    context = spark.sparkContext
-    if context.applicationId not in _shipped:
-        package = os.path.dirname(os.path.abspath(tessera.__file__))
-        archive = shutil.make_archive(os.path.join(tempfile.mkdtemp(prefix="tessera-"), "tessera"), "zip",
-                                      os.path.dirname(package), os.path.basename(package))
-        context.addPyFile(archive)
-        _shipped.add(context.applicationId)

@@ -17,7 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm.common import read_table, ship_library
+from tessera.llm.common import read_table
+from tessera.session import ship_library
 
 INLINE = frozenset("a abbr b bdi bdo br cite code del em font i img ins kbd label mark q s samp small span strong "
                    "sub sup time u var wbr".split())

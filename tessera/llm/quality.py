@@ -185,8 +185,8 @@ def keep_good(documents: DataFrame, labels: DataFrame) -> DataFrame:
     """The documents that :func:`judge` keeps, columns unchanged."""
     rejected = saved(judge(documents, labels).where("not kept")
                      .select(F.col("doc_id").alias("of"), F.col("text_hash").alias("hash")).distinct())
-    return with_small(documents, rejected, F.col("doc_id").eqNullSafe(F.col("of"))
-                      & (F.xxhash64("text") == F.col("hash")), "left_anti")
+    return with_small(documents, rejected, documents["doc_id"].eqNullSafe(rejected["of"])
+                      & (F.xxhash64(documents["text"]) == rejected["hash"]), "left_anti")
 
 
 def quality_of_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -18,7 +18,8 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tessera.llm.common import read_table, saved, ship_library, with_small
+from tessera.llm.common import read_table, saved, with_small
+from tessera.session import ship_library
 
 WINDOW_WORDS = 20
 ANCHOR_WORDS = 4

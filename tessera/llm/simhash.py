@@ -16,8 +16,9 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm.common import read_table, saved, ship_library
+from tessera.llm.common import read_table, saved
 from tessera.llm.components import connected_components
+from tessera.session import ship_library
 
 SHINGLE_WORDS = 3
 MAX_BITS = 2
@@ -121,7 +122,7 @@ def drop_near_duplicates(documents: DataFrame, shingle_words: int = SHINGLE_WORD
     """
     groups = near_duplicate_groups(documents, shingle_words)
     others = groups.where("doc_id != component_id").select(F.col("doc_id").alias("dropped"))
-    return documents.join(others, F.col("doc_id") == F.col("dropped"), "left_anti")
+    return documents.join(others, documents["doc_id"] == others["dropped"], "left_anti")
 
 
 def near_duplicates_of_documents(spark: SparkSession, folder: str) -> DataFrame:

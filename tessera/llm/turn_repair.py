@@ -25,7 +25,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tessera.llm.common import WORD, saved, ship_library
+from tessera.llm.common import WORD, saved
+from tessera.session import ship_library
 
 #: Costs of the edits, and of a truncated turn that stays.
 DELETE, INSERT, REROLE, TRUNCATED_STAYS = 4, 3, 3, 3

@@ -17,7 +17,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tessera.llm.common import read_table, ship_library
+from tessera.llm.common import read_table
+from tessera.session import ship_library
 
 BUCKET_ROWS = 1024
 QUERY_ROWS = 256
@@ -30,14 +31,14 @@ SLACK = 1e-9
 def scaled(vectors: DataFrame, vector: str, scale: float) -> DataFrame:
     """``vec_id``, the whole numbers floor(``scale`` * x) as ``values``, and their ``length``.
 
-    Left out are null vectors and those with a component that is null, not finite or, scaled,
-    beyond a long.
+    Left out are null vectors, those with a component that is null, not finite or, scaled,
+    beyond a long, and those without an id, which no result could name.
     """
     doubles = F.col(vector).cast("array<double>")
     fits = F.forall(doubles, lambda x: x.isNotNull() & (F.abs(x * F.lit(float(scale))) < F.lit(2.0 ** 63)))
     values = F.transform(doubles, lambda x: F.floor(x * F.lit(float(scale))))
     usable = F.when(F.coalesce(fits, F.lit(False)), values)
-    return (vectors.select("vec_id", usable.alias("values")).where("values is not null")
+    return (vectors.select("vec_id", usable.alias("values")).where("values is not null and vec_id is not null")
             .withColumn("length", F.sqrt(F.aggregate("values", F.lit(0.0), lambda total, x: total + x.cast("double") * x))))
 
 

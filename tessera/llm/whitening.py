@@ -16,7 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm.common import read_table, saved, ship_library
+from tessera.llm.common import read_table, saved
+from tessera.session import ship_library
 
 BLOCK_ROWS = 4096
 #: So many triangles are merged by one task, and the tasks' own in a last one.

@@ -223,3 +223,18 @@ def test_empty_tables(documents):
     for operator in (simhash.near_duplicate_groups, mixing.mix_sizes, repeated_spans.drop_repeated_spans,
                      secrets.find_secrets, mixing.mix_documents):
         assert operator(none).count() == 0
+
+
+def test_columns_with_clashing_names_and_missing_ids(spark):
+    extra = "dropped long, hash long, of string, text_hash long, kept int, fingerprint int"
+    good = " ".join(f"word{i}" for i in range(30))
+    rows = [(i, text, "en", 1, 1, "x", 1, 1, 1) for i, text in [(1, good), (2, good), (3, "short"), (None, "short")]]
+    table = spark.createDataFrame(rows, f"doc_id long, text string, lang string, {extra}")
+    labels = spark.createDataFrame([], "doc_id long, quality int")
+    kept = quality.keep_good(table, labels)
+    assert kept.columns == table.columns and {r.doc_id for r in kept.collect()} == {1, 2}
+    alone = simhash.drop_near_duplicates(table.where("doc_id < 3"))
+    assert alone.columns == table.columns and [r.doc_id for r in alone.collect()] == [1]
+    vectors = spark.createDataFrame([(1, [1.0, 0.0]), (2, [1.0, 1.0]), (None, [9.0, 9.0])], "vec_id long, embedding array<double>")
+    found = vector_search.scaled(vectors, "embedding", 1024)
+    assert {r.vec_id for r in found.collect()} == {1, 2}
