@@ -1,10 +1,9 @@
 """Removing lines that come earlier in the corpus, in the same or nearly the same words.
 
-Two lines match if the sets of their five-word shingles have a Jaccard similarity of 0.8 or
-more; a line of fewer words is a single shingle.  With shingles in one order for all lines,
-the rarest first, matching lines share a shingle within a short prefix.  Only lines that meet
-there are compared, and of those only the ones whose sizes and whose places of the shared
-shingle still allow a match.
+Two lines match if their sets of words have a Jaccard similarity of 0.8 or more.  With words in
+one order for all lines, the rarest first, matching lines share a word within a short prefix.
+Only lines that meet there are compared, and of those only the ones whose sizes, places of the
+shared word and marks of all words still allow a match.
 """
 
 from __future__ import annotations
@@ -14,133 +13,147 @@ from pyspark.sql import functions as F
 
 from tessera.llm.common import SPACE, WORD, read_table, saved, with_small
 
-SHINGLE_WORDS = 5
 SIMILARITY = 0.8
-#: Shingles are counted by hash in so many buckets, and buckets ranked in so many classes.
+#: Words are counted by hash in so many buckets, and buckets ranked in so many classes.
 BUCKETS = 1 << 16
 CLASSES = 128
 BLANKS = " \t\n\v\f\r"
 
 
 def text_lines(documents: DataFrame) -> DataFrame:
-    """``doc_id``, ``line`` number from 0 and ``content`` of every line that has a word."""
-    lines = documents.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "content"))
-    return lines.where(F.col("content").rlike(WORD))
+    """``doc_id``, ``line`` number from 0 and trimmed ``content`` of every line that has a word."""
+    lines = (documents.where("doc_id is not null")
+             .select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "content")))
+    return lines.where(F.col("content").rlike(WORD)).withColumn("content", F.btrim("content", F.lit(BLANKS)))
 
 
-def line_shingles(lines: DataFrame) -> DataFrame:
-    """``doc_id``, ``line`` and the hashes of its distinct ``shingles``, for lines of :func:`text_lines`."""
-    split = lines.select("doc_id", "line", F.split(F.btrim("content", F.lit(BLANKS)), SPACE).alias("words"))
-    ends = F.sequence(F.lit(SHINGLE_WORDS), F.greatest(F.size("words"), F.lit(SHINGLE_WORDS)))
-    shingles = F.transform(ends, lambda end: F.xxhash64(*[F.get("words", end - k) for k in range(SHINGLE_WORDS, 0, -1)]))
-    return split.select("doc_id", "line", F.array_distinct(shingles).alias("shingles"))
+def word_set(content: Column) -> Column:
+    """The hashes of the distinct words of a trimmed line."""
+    return F.array_distinct(F.transform(F.split(content, SPACE), lambda word: F.xxhash64(word)))
 
 
-def _bucket(shingle: Column) -> Column:
-    return F.shiftrightunsigned(shingle, 48).cast("int")
+def _bucket(word: Column) -> Column:
+    return F.shiftrightunsigned(word, 48).cast("int")
 
 
 def rarity_classes(lines: DataFrame) -> bytes:
-    """For each bucket of shingle hashes its class by frequency, 0 for the rarest.
+    """For each bucket of word hashes its class by frequency, 0 for the rarest.
 
-    A frequent shingle lifts its bucket above the others.  There are as many counts however
-    large the corpus, and they only serve to order shingles: any order gives right matches.
+    A frequent word lifts its bucket above the others.  There are as many counts however
+    large the corpus, and they only serve to order words: any order gives right matches.
     """
-    # explode() would first filter on the array's size, and so build every array many times.
-    counts = (lines.select(F.explode_outer("shingles").alias("shingle"))
-              .groupBy(_bucket(F.col("shingle")).alias("bucket")).agg(F.count("*").alias("n")).collect())
+    words = lines.select(F.explode(F.split("content", SPACE)).alias("word"))
+    counts = words.groupBy(_bucket(F.xxhash64("word")).alias("bucket")).agg(F.count("*").alias("n")).collect()
     classes = bytearray(BUCKETS)
     for place, row in enumerate(sorted(counts, key=lambda r: (r.n, r.bucket))):
         classes[row.bucket] = place * CLASSES // len(counts)
     return bytes(classes)
 
 
-def _by_rarity(shingles: Column, classes: bytes) -> Column:
-    """The shingles, rarest class first; the class takes the place of a hash's highest byte."""
+def _by_rarity(words: Column, classes: bytes) -> Column:
+    """The words, rarest class first; the class takes the place of a hash's highest byte."""
     table = F.split(F.lit(",".join(str(c << 56) for c in classes)), ",").cast("array<bigint>")
 
-    def ranked(shingle: Column) -> Column:
-        return F.get(table, _bucket(shingle)).bitwiseOR(F.shiftrightunsigned(shingle, 8))
+    def ranked(word: Column) -> Column:
+        return F.get(table, _bucket(word)).bitwiseOR(F.shiftrightunsigned(word, 8))
 
-    return F.sort_array(F.transform(shingles, ranked))
+    return F.sort_array(F.transform(words, ranked))
+
+
+def _marks(words: Column) -> Column:
+    """64 bits, each telling whether an odd number of the words fall on it.
+
+    Every bit in which two sets differ stands for a word that only one of them has.
+    """
+    return F.aggregate(words, F.lit(0).cast("long"), lambda marks, word: marks.bitwiseXOR(
+        F.call_function("shiftleft", F.lit(1).cast("long"), word.bitwiseAND(63).cast("int"))))
 
 
 def _least_overlap(a: Column, b: Column) -> Column:
-    """How many shingles sets of these sizes must share to match."""
+    """How many words sets of these sizes must share to match."""
     return F.ceil((a + b) * (SIMILARITY / (1 + SIMILARITY)) - 1e-9)
 
 
+def distinct_lines(lines: DataFrame, classes: bytes) -> DataFrame:
+    """One row per different line: ``key``, its ``first`` place, how many ``times`` it occurs, the
+    ``size`` of its word set, their ``marks``, and the ``prefix`` in which it meets lines like it."""
+    words = lines.select("doc_id", "line", F.xxhash64("content").alias("key"), word_set(F.col("content")).alias("words"))
+    size = F.size("words")
+    prefix = F.slice(_by_rarity(F.col("words"), classes), 1, size - F.ceil(size * SIMILARITY - 1e-9).cast("int") + 1)
+    sets = words.select("key", F.struct("doc_id", "line").alias("place"), size.alias("size"), _marks(F.col("words")).alias("marks"),
+                        prefix.alias("prefix"))
+    return sets.groupBy("key").agg(F.min("place").alias("first"), F.count("*").alias("times"), F.first("size").alias("size"),
+                                   F.first("marks").alias("marks"), F.first("prefix").alias("prefix"))
+
+
 def shared_postings(sets: DataFrame) -> DataFrame:
-    """The prefix shingles that several sets have: ``shingle``, its place ``at``, and the set's
-    ``key``, ``size`` and ``first`` line."""
-    postings = sets.select("key", "size", F.posexplode("prefix").alias("at", "shingle"))
-    shared = postings.groupBy("shingle").agg(F.count("*").alias("times")).where("times > 1").select("shingle")
-    met = saved(postings.join(shared, "shingle"))
-    return saved(met.join(sets.select("key", "first"), "key"))
+    """The prefix words that several sets have: ``word``, its place ``at``, and the set's
+    ``key``, ``size``, ``marks`` and ``first`` line."""
+    postings = sets.select("key", F.posexplode("prefix").alias("at", "word"))
+    shared = postings.groupBy("word").agg(F.count("*").alias("times")).where("times > 1").select("word")
+    return saved(postings.join(shared, "word").join(sets.select("key", "size", "marks", "first"), "key"))
 
 
 def candidate_pairs(later: DataFrame, earlier: DataFrame) -> DataFrame:
     """Pairs of sets that may match: ``key``, and ``other`` with the earlier first line.
 
-    Both sides are postings; a match must share one of their shingles.
+    Both sides are postings; a match must share one of their words.
     """
-    others = earlier.select("shingle", *[F.col(c).alias(f"other_{c}") for c in ("key", "first", "size", "at")])
+    others = earlier.select("word", *[F.col(c).alias(f"other_{c}") for c in ("key", "first", "size", "at", "marks")])
     least = _least_overlap(F.col("size"), F.col("other_size"))
     left = F.least(F.col("size") - F.col("at"), F.col("other_size") - F.col("other_at"))
-    possible = ((F.col("other_first") < F.col("first"))
-                & (F.least("size", "other_size") >= SIMILARITY * F.greatest("size", "other_size")) & (left >= least))
-    return later.join(others, "shingle").where(possible).select("key", F.col("other_key").alias("other")).distinct()
+    apart = F.bit_count(F.col("marks").bitwiseXOR(F.col("other_marks")))
+    possible = ((F.col("other_first") < F.col("first")) & (left >= least)
+                & (F.least("size", "other_size") >= SIMILARITY * F.greatest("size", "other_size") - 1e-9)
+                & (F.col("size") + F.col("other_size") - apart >= 2 * least))
+    return later.join(others, "word").where(possible).select("key", F.col("other_key").alias("other")).distinct()
 
 
 def matching(pairs: DataFrame, sets: DataFrame, documents: DataFrame) -> DataFrame:
-    """The ``key`` of every pair that is similar enough, by the whole shingle sets of both first lines."""
+    """The ``key`` of every pair that is similar enough, by the whole word sets of both first lines."""
     pairs = saved(pairs)
     wanted = saved(pairs.select("key").union(pairs.select("other")).distinct()
                    .join(sets, "key").select("key", "first.doc_id", "first.line"))
     asked = saved(wanted.groupBy(F.col("doc_id").alias("of")).agg(F.collect_set("line").alias("asked")))
     texts = with_small(documents.select("doc_id", "text"), asked, F.col("doc_id") == F.col("of"), "inner")
-    # Other lines are emptied, so that only the wanted ones are cut into shingles and moved.
+    # Other lines are emptied, so that only the wanted ones are cut into words and moved.
     lines = F.transform(F.split("text", "\n"), lambda x, i: F.when(F.array_contains("asked", i), x).otherwise(""))
     texts = texts.select("doc_id", F.array_join(lines, "\n").alias("text"))
-    contents = saved(line_shingles(text_lines(texts)).join(wanted, ["doc_id", "line"]).select("key", "shingles"))
+    contents = text_lines(texts).withColumn("key", F.xxhash64("content")).join(wanted, ["doc_id", "line", "key"])
+    contents = saved(contents.select("key", word_set(F.col("content")).alias("words")))
     both = (pairs.join(contents, "key")
-            .join(contents.select(F.col("key").alias("other"), F.col("shingles").alias("others")), "other"))
-    overlap = F.size(F.array_intersect("shingles", "others"))
-    return saved(both.where(overlap >= _least_overlap(F.size("shingles"), F.size("others"))).select("key").distinct())
+            .join(contents.select(F.col("key").alias("other"), F.col("words").alias("others")), "other"))
+    overlap = F.size(F.array_intersect("words", "others"))
+    return saved(both.where(overlap >= _least_overlap(F.size("words"), F.size("others"))).select("key").distinct())
 
 
 def repeated_lines(documents: DataFrame) -> DataFrame:
     """``doc_id`` and ``line`` of every line that matches one before it.
 
     Before means in a document with a smaller id, or further up in the same one.  An earlier
-    line counts whether or not it is removed itself.  Lines are first compared with the earliest
-    one in each of their postings, which settles most copies of a line; only the others are
-    compared with all the lines that they meet.
+    line counts whether or not it is removed itself.  Different lines are first compared with the
+    earliest one in each of their postings, which settles most variants of a line; only the others
+    are compared with all the lines that they meet.
     """
-    lines = line_shingles(text_lines(documents))
-    classes = rarity_classes(lines)
-    ordered = lines.select("doc_id", "line", _by_rarity(F.col("shingles"), classes).alias("shingles"))
-    size = F.size("shingles")
-    placed = saved(ordered.select("doc_id", "line", F.xxhash64("shingles").alias("key"), size.alias("size"), F.slice(
-        "shingles", 1, size - F.ceil(size * SIMILARITY - 1e-9).cast("int") + 1).alias("prefix")))
-    place = F.struct("doc_id", "line")
-    sets = saved(placed.groupBy("key").agg(F.min(place).alias("first"), F.count("*").alias("times"),
-                                           F.first("size").alias("size"), F.first("prefix").alias("prefix")))
+    lines = text_lines(documents)
+    sets = saved(distinct_lines(lines, rarity_classes(lines)))
     met = shared_postings(sets)
-    earliest = met.groupBy("shingle").agg(F.min(F.struct("first", "key", "size", "at")).alias("set"))
-    copies = matching(candidate_pairs(met, earliest.select("shingle", "set.*")), sets, documents)
-    others = matching(candidate_pairs(met.join(copies, "key", "left_anti"), met), sets, documents)
-    matched = sets.join(copies.union(others).withColumn("near", F.lit(True)), "key", "left")
+    earliest = met.groupBy("word").agg(F.min(F.struct("first", "key", "size", "at", "marks")).alias("set"))
+    variants = matching(candidate_pairs(met, earliest.select("word", "set.*")), sets, documents)
+    others = matching(candidate_pairs(met.join(variants, "key", "left_anti"), met), sets, documents)
+    matched = sets.join(variants.union(others).withColumn("near", F.lit(True)), "key", "left")
     again = saved(matched.where("near or times > 1").select(F.col("key").alias("of"), "first", "near"))
-    return (with_small(placed.select("doc_id", "line", "key"), again, F.col("key") == F.col("of"), "inner")
-            .where(F.coalesce("near", F.lit(False)) | (place != F.col("first"))).select("doc_id", "line"))
+    keyed = lines.select("doc_id", "line", F.xxhash64("content").alias("key"))
+    return (with_small(keyed, again, F.col("key") == F.col("of"), "inner")
+            .where(F.coalesce("near", F.lit(False)) | (F.struct("doc_id", "line") != F.col("first"))).select("doc_id", "line"))
 
 
 def drop_repeated_lines(documents: DataFrame) -> DataFrame:
     """Take the lines of :func:`repeated_lines` out of every text; other columns unchanged.
 
     Blank lines stay, a null text stays null, and a document all of whose lines are repeats
-    keeps an empty text.  Rows that share an id are taken as one document.
+    keeps an empty text.  Rows that share an id are taken as one document; rows without an id are
+    left as they are, and their lines count for no others.
     """
     gone = saved(repeated_lines(documents).groupBy(F.col("doc_id").alias("of"))
                  .agg(F.collect_set("line").alias("gone")))

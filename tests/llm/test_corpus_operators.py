@@ -79,7 +79,7 @@ def test_repeated_lines(documents, texts):
         kept = []
         for line in (texts[i] or "").split("\n"):
             words = line.split()
-            own = {tuple(words[p:p + 5]) for p in range(max(1, len(words) - 4))} if words else set()
+            own = set(words)
             if not any(5 * len(own & x) >= 4 * len(own | x) for x in before if own):
                 kept.append(line)
             if own:
@@ -90,6 +90,25 @@ def test_repeated_lines(documents, texts):
     assert {r.doc_id: r.text for r in found.collect()} == expected
 
 
+def test_lines_with_a_changed_word_go(spark):
+    words = [f"w{i}" for i in range(30)]
+    lines = [" ".join(words), " ".join([*words[:14], "new", *words[15:]]) + "\r", " ".join(words[:20]), "a b c", "a b c d", " a  b c"]
+    rows = [(i, line, "x") for i, line in enumerate(lines)] + [(None, lines[0], "y"), (9, "z " * 5000 + "\n" + lines[2], "x")]
+    found = line_dedup.drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string, gone string")).collect()
+    assert {r.doc_id: r.text for r in found if r.doc_id != 9} == {
+        None: lines[0], 0: lines[0], 1: "", 2: lines[2], 3: "a b c", 4: "a b c d", 5: ""}
+    assert [r.text for r in found if r.doc_id == 9] == ["z " * 5000]
+
+
+def test_lines_of_frequent_words_match_brute_force(spark):
+    rng = random.Random(11)
+    lines = [" ".join(rng.choices("abcdefghijklmnop", k=rng.randint(1, 14))) for _ in range(500)]
+    documents = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
+    sets = [set(line.split()) for line in lines]
+    expected = {i for i, own in enumerate(sets) if any(5 * len(own & x) >= 4 * len(own | x) for x in sets[:i])}
+    assert {r.doc_id for r in line_dedup.repeated_lines(documents).collect()} == expected
+
+
 def test_mix_meets_targets(documents, texts):
     rows = mixing.mix_sizes(documents).collect()
     assert {r.doc_id: r["size"] for r in rows} == {i: len((t or "").split()) for i, t in texts.items()}
