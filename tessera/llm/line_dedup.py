@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from tessera.llm.common import SPACE, WORD, read_table, saved, with_small
 
 SIMILARITY = 0.8
-#: Words are counted by hash in so many buckets, and buckets ranked in so many classes.
-BUCKETS = 1 << 16
+#: Words are counted by this many bits of their hash, and the counts ranked in so many classes.
+BUCKET_BITS = 20
 CLASSES = 128
 BLANKS = " \t\n\v\f\r"
 
@@ -33,29 +33,33 @@ def word_set(content: Column) -> Column:
 
 
 def _bucket(word: Column) -> Column:
-    return F.shiftrightunsigned(word, 48).cast("int")
+    return F.shiftrightunsigned(word, 64 - BUCKET_BITS).cast("int")
 
 
-def rarity_classes(lines: DataFrame) -> bytes:
-    """For each bucket of word hashes its class by frequency, 0 for the rarest.
+def rarity_classes(lines: DataFrame) -> bytearray:
+    """For each bucket of word hashes the class of its frequency, low for rare words.
 
     A frequent word lifts its bucket above the others.  There are as many counts however
     large the corpus, and they only serve to order words: any order gives right matches.
     """
     words = lines.select(F.explode(F.split("content", SPACE)).alias("word"))
-    counts = words.groupBy(_bucket(F.xxhash64("word")).alias("bucket")).agg(F.count("*").alias("n")).collect()
-    classes = bytearray(BUCKETS)
-    for place, row in enumerate(sorted(counts, key=lambda r: (r.n, r.bucket))):
-        classes[row.bucket] = place * CLASSES // len(counts)
-    return bytes(classes)
+    counts = words.groupBy(_bucket(F.xxhash64("word")).alias("bucket")).agg(F.count("*").alias("n"))
+    rank = F.least(F.lit(CLASSES - 1), F.round(3 * F.log2("n")).cast("int"))
+    packed = (counts.groupBy(F.shiftright("bucket", 10)).agg(F.collect_list(F.col("bucket") * CLASSES + rank).alias("ranks")))
+    classes = bytearray(1 << BUCKET_BITS)
+    for row in packed.collect():
+        for value in row.ranks:
+            classes[value // CLASSES] = value % CLASSES
+    return classes
 
 
-def _by_rarity(words: Column, classes: bytes) -> Column:
+def _by_rarity(words: Column, classes: bytearray) -> Column:
     """The words, rarest class first; the class takes the place of a hash's highest byte."""
-    table = F.split(F.lit(",".join(str(c << 56) for c in classes)), ",").cast("array<bigint>")
+    table = F.lit(classes)
 
     def ranked(word: Column) -> Column:
-        return F.get(table, _bucket(word)).bitwiseOR(F.shiftrightunsigned(word, 8))
+        rank = F.ascii(F.substring(table, _bucket(word) + 1, F.lit(1)).cast("string"))
+        return F.shiftleft(rank.cast("long"), 56).bitwiseOR(F.shiftrightunsigned(word, 8))
 
     return F.sort_array(F.transform(words, ranked))
 
@@ -74,75 +78,73 @@ def _least_overlap(a: Column, b: Column) -> Column:
     return F.ceil((a + b) * (SIMILARITY / (1 + SIMILARITY)) - 1e-9)
 
 
-def distinct_lines(lines: DataFrame, classes: bytes) -> DataFrame:
+def distinct_lines(lines: DataFrame, classes: bytearray) -> DataFrame:
     """One row per different line: ``key``, its ``first`` place, how many ``times`` it occurs, the
     ``size`` of its word set, their ``marks``, and the ``prefix`` in which it meets lines like it."""
     words = lines.select("doc_id", "line", F.xxhash64("content").alias("key"), word_set(F.col("content")).alias("words"))
     size = F.size("words")
     prefix = F.slice(_by_rarity(F.col("words"), classes), 1, size - F.ceil(size * SIMILARITY - 1e-9).cast("int") + 1)
-    sets = words.select("key", F.struct("doc_id", "line").alias("place"), size.alias("size"), _marks(F.col("words")).alias("marks"),
-                        prefix.alias("prefix"))
+    sets = words.select("key", F.struct("doc_id", "line").alias("place"), size.alias("size"),
+                        _marks(F.col("words")).alias("marks"), prefix.alias("prefix"))
     return sets.groupBy("key").agg(F.min("place").alias("first"), F.count("*").alias("times"), F.first("size").alias("size"),
                                    F.first("marks").alias("marks"), F.first("prefix").alias("prefix"))
 
 
-def shared_postings(sets: DataFrame) -> DataFrame:
-    """The prefix words that several sets have: ``word``, its place ``at``, and the set's
-    ``key``, ``size``, ``marks`` and ``first`` line."""
-    postings = sets.select("key", F.posexplode("prefix").alias("at", "word"))
-    shared = postings.groupBy("word").agg(F.count("*").alias("times")).where("times > 1").select("word")
-    return saved(postings.join(shared, "word").join(sets.select("key", "size", "marks", "first"), "key"))
-
-
 def candidate_pairs(later: DataFrame, earlier: DataFrame) -> DataFrame:
-    """Pairs of sets that may match: ``key``, and ``other`` with the earlier first line.
+    """Pairs of places whose lines may match, the later one first.
 
-    Both sides are postings; a match must share one of their words.
+    Both sides are postings: a ``word``, its place ``at`` in the set, and the line's ``doc_id``,
+    ``line``, ``size`` and ``marks``.  A match must share one of their words.
     """
-    others = earlier.select("word", *[F.col(c).alias(f"other_{c}") for c in ("key", "first", "size", "at", "marks")])
+    others = earlier.select("word", *[F.col(c).alias(f"other_{c}") for c in ("doc_id", "line", "size", "at", "marks")])
     least = _least_overlap(F.col("size"), F.col("other_size"))
     left = F.least(F.col("size") - F.col("at"), F.col("other_size") - F.col("other_at"))
     apart = F.bit_count(F.col("marks").bitwiseXOR(F.col("other_marks")))
-    possible = ((F.col("other_first") < F.col("first")) & (left >= least)
-                & (F.least("size", "other_size") >= SIMILARITY * F.greatest("size", "other_size") - 1e-9)
-                & (F.col("size") + F.col("other_size") - apart >= 2 * least))
-    return later.join(others, "word").where(possible).select("key", F.col("other_key").alias("other")).distinct()
+    before = (F.col("other_doc_id") < F.col("doc_id")) | ((F.col("other_doc_id") == F.col("doc_id"))
+                                                          & (F.col("other_line") < F.col("line")))
+    possible = (before & (left >= least) & (F.col("size") + F.col("other_size") - apart >= 2 * least)
+                & (F.least("size", "other_size") >= SIMILARITY * F.greatest("size", "other_size") - 1e-9))
+    return later.join(others, "word").where(possible).select("doc_id", "line", "other_doc_id", "other_line").distinct()
 
 
-def matching(pairs: DataFrame, sets: DataFrame, documents: DataFrame) -> DataFrame:
-    """The ``key`` of every pair that is similar enough, by the whole word sets of both first lines."""
+def matching(pairs: DataFrame, documents: DataFrame) -> DataFrame:
+    """``doc_id`` and ``line`` of every pair's later line, if the two are similar enough by all their words."""
     pairs = saved(pairs)
-    wanted = saved(pairs.select("key").union(pairs.select("other")).distinct()
-                   .join(sets, "key").select("key", "first.doc_id", "first.line"))
-    asked = saved(wanted.groupBy(F.col("doc_id").alias("of")).agg(F.collect_set("line").alias("asked")))
+    others = pairs.select(F.col("other_doc_id").alias("doc_id"), F.col("other_line").alias("line"))
+    asked = saved(pairs.select("doc_id", "line").union(others).groupBy(F.col("doc_id").alias("of"))
+                  .agg(F.collect_set("line").alias("asked")))
     texts = with_small(documents.select("doc_id", "text"), asked, F.col("doc_id") == F.col("of"), "inner")
     # Other lines are emptied, so that only the wanted ones are cut into words and moved.
     lines = F.transform(F.split("text", "\n"), lambda x, i: F.when(F.array_contains("asked", i), x).otherwise(""))
     texts = texts.select("doc_id", F.array_join(lines, "\n").alias("text"))
-    contents = text_lines(texts).withColumn("key", F.xxhash64("content")).join(wanted, ["doc_id", "line", "key"])
-    contents = saved(contents.select("key", word_set(F.col("content")).alias("words")))
-    both = (pairs.join(contents, "key")
-            .join(contents.select(F.col("key").alias("other"), F.col("words").alias("others")), "other"))
+    contents = saved(text_lines(texts).select("doc_id", "line", word_set(F.col("content")).alias("words")))
+    both = (pairs.join(contents, ["doc_id", "line"])
+            .join(contents.toDF("other_doc_id", "other_line", "others"), ["other_doc_id", "other_line"]))
     overlap = F.size(F.array_intersect("words", "others"))
-    return saved(both.where(overlap >= _least_overlap(F.size("words"), F.size("others"))).select("key").distinct())
+    return saved(both.where(overlap >= _least_overlap(F.size("words"), F.size("others"))).select("doc_id", "line").distinct())
 
 
 def repeated_lines(documents: DataFrame) -> DataFrame:
     """``doc_id`` and ``line`` of every line that matches one before it.
 
     Before means in a document with a smaller id, or further up in the same one.  An earlier
-    line counts whether or not it is removed itself.  Different lines are first compared with the
-    earliest one in each of their postings, which settles most variants of a line; only the others
-    are compared with all the lines that they meet.
+    line counts whether or not it is removed itself.  Variants of a line mostly agree in the last
+    word of their prefixes, so lines are first compared with the earliest one that has the same
+    there.  Only lines that this doesn't settle are compared with all that they meet.
     """
     lines = text_lines(documents)
     sets = saved(distinct_lines(lines, rarity_classes(lines)))
-    met = shared_postings(sets)
-    earliest = met.groupBy("word").agg(F.min(F.struct("first", "key", "size", "at", "marks")).alias("set"))
-    variants = matching(candidate_pairs(met, earliest.select("word", "set.*")), sets, documents)
-    others = matching(candidate_pairs(met.join(variants, "key", "left_anti"), met), sets, documents)
-    matched = sets.join(variants.union(others).withColumn("near", F.lit(True)), "key", "left")
-    again = saved(matched.where("near or times > 1").select(F.col("key").alias("of"), "first", "near"))
+    line = ("first.doc_id", "first.line", "size", "marks")
+    lasts = sets.select(*line, F.element_at("prefix", -1).alias("word"), (F.size("prefix") - 1).alias("at"))
+    earliest = lasts.groupBy("word").agg(F.min(F.struct("doc_id", "line", "size", "marks", "at")).alias("set"))
+    variants = matching(candidate_pairs(lasts, earliest.select("word", "set.*")), documents)
+    postings = sets.select(*line, F.posexplode("prefix").alias("at", "word"))
+    unsettled = with_small(sets.select("*", "first.doc_id", "first.line"), variants.toDF("of", "at"),
+                           (F.col("doc_id") == F.col("of")) & (F.col("line") == F.col("at")), "left_anti")
+    others = matching(candidate_pairs(unsettled.select(*line, F.posexplode("prefix").alias("at", "word")), postings), documents)
+    near = variants.union(others).select(F.struct("doc_id", "line").alias("first"), F.lit(True).alias("near"))
+    again = saved(sets.select("key", "first", "times").join(near, "first", "left").where("near or times > 1")
+                  .select(F.col("key").alias("of"), "first", "near"))
     keyed = lines.select("doc_id", "line", F.xxhash64("content").alias("key"))
     return (with_small(keyed, again, F.col("key") == F.col("of"), "inner")
             .where(F.coalesce("near", F.lit(False)) | (F.struct("doc_id", "line") != F.col("first"))).select("doc_id", "line"))
@@ -152,8 +154,9 @@ def drop_repeated_lines(documents: DataFrame) -> DataFrame:
     """Take the lines of :func:`repeated_lines` out of every text; other columns unchanged.
 
     Blank lines stay, a null text stays null, and a document all of whose lines are repeats
-    keeps an empty text.  Rows that share an id are taken as one document; rows without an id are
-    left as they are, and their lines count for no others.
+    keeps an empty text.  Rows that share an id are taken as one document: a line
+    number found in one of them goes from all.  Rows without an id are left as they are, and their
+    lines count for no others.
     """
     gone = saved(repeated_lines(documents).groupBy(F.col("doc_id").alias("of"))
                  .agg(F.collect_set("line").alias("gone")))
