@@ -19,6 +19,7 @@ from .. import registry as R
 from ..operators import clean as C
 from ..operators import dimensions as D
 from ..operators.envelope import RAW_COLUMNS, RECORD_KEY, correction_log, fold_batches, reconcile_load, to_raw_envelope
+from ..operators.rates import failure_rates
 from ..functions.keys import json_sha256
 from ..functions.parse import blank_to_null
 from ..session import run_dir
@@ -310,6 +311,12 @@ def fct_failure_event_mc1(spark: SparkSession, folder: str) -> DataFrame:
     return Layers(spark, folder).fct_event_mc1
 
 
+def fleet_failure_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """Compare disk models by failure rate per month and year."""
+    layers = Layers(spark, folder)
+    return failure_rates(layers.fct_daily_all, layers.fct_event_all, layers.dim_ssd)
+
+
 # ------------------------------------------------------------ archives and corrections
 
 def load_archives(store: TableStore, archives: DataFrame) -> tuple[DataFrame, DataFrame]:
