@@ -9,6 +9,7 @@ expression demands no trigram is searched for in all documents.
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
 from dataclasses import dataclass
 from itertools import product
 
@@ -18,6 +19,8 @@ from pyspark.sql import functions as F
 from tessera.llm.common import read_table, saved, with_small
 
 MAX_CHOICES = 64
+#: Matches of a text are placed in blocks of so many.
+BLOCK = 256
 
 
 @dataclass(frozen=True)
@@ -118,17 +121,41 @@ def rule_spans(text: Column, rule: Rule) -> Column:
     whole = F.regexp_extract_all(text, pattern, F.lit(0))
     values = F.regexp_extract_all(text, pattern, F.lit(rule.value))
     between = F.split(text, rule.pattern, -1)
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,end:int>>").alias("spans"))
+    lengths = F.arrays_zip(*[F.transform(x, F.length) for x in (F.slice(between, 1, F.size(whole)), whole, values)])
+    return _once(lengths, lambda found: _once(_blocks(found), lambda blocks: F.flatten(
+        F.zip_with(_block_starts(blocks), blocks, lambda start, block: _places(start, block, rule.least)))))
+
+
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use`` of a value that is computed only once, however often it is mentioned."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def _blocks(found: Column) -> Column:
+    """The matches in blocks.  Appending to a list copies it, so long lists are built block by block."""
+    first = F.sequence(F.lit(1), F.greatest(F.size(found), F.lit(1)), F.lit(BLOCK))
+    return F.transform(first, lambda i: F.slice(found, i, BLOCK))
 
+
+def _block_starts(blocks: Column) -> Column:
+    """Where the text of each block begins."""
+    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<int>").alias("starts"))
+    return F.aggregate(blocks, start, lambda state, block: F.struct(
+        F.aggregate(block, state["at"], lambda at, match: at + match["0"] + match["1"]).alias("at"),
+        F.concat(state["starts"], F.array(state["at"])).alias("starts")), lambda state: state["starts"])
+
+
+def _places(start: Column, block: Column, least: int) -> Column:
+    """Start and end of the matches of a block that are long enough."""
     def step(state: Column, match: Column) -> Column:
         begin = state["at"] + match["0"]
         end = begin + match["1"]
         span = F.array(F.struct(begin.alias("start"), end.alias("end")))
-        return F.struct(end.alias("at"), F.when(match["2"] >= rule.least, F.concat(state["spans"], span))
+        return F.struct(end.alias("at"), F.when(match["2"] >= least, F.concat(state["spans"], span))
                         .otherwise(state["spans"]).alias("spans"))
 
-    lengths = F.arrays_zip(*[F.transform(x, F.length) for x in (F.slice(between, 1, F.size(whole)), whole, values)])
-    return F.aggregate(lengths, start, step, lambda state: state["spans"])
+    none = F.array().cast("array<struct<start:int,end:int>>")
+    return F.aggregate(block, F.struct(start.alias("at"), none.alias("spans")), step, lambda state: state["spans"])
 
 
 def find_secrets(documents: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:

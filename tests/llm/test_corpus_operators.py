@@ -167,6 +167,15 @@ def test_secrets_have_their_places(spark):
     assert found == {1: [("assign", 2, 23)], 2: [("access", 4, 28)], 3: [("hex", 0, 32)], 4: [], 5: []}
 
 
+def test_many_secrets_in_one_text(spark):
+    # The credentials are made up for the test.
+    rng = random.Random(2)
+    text = " ".join(rng.choice(["token=abc", "é", "secret: abcd1234", "password = 'x-y_z.12'"]) for _ in range(30_000))
+    found = secrets.find_secrets(spark.createDataFrame([(1, text)], "doc_id long, text string")).first().secrets
+    expected = [m.span() for m in re.finditer(r"(token|secret|password) ?[=:] ?'?([a-z0-9._-]+)", text) if len(m[2]) >= 6]
+    assert [(s.start, s.end) for s in found] == expected and len(expected) > 10_000
+
+
 def test_secrets_of_rows_without_an_id(spark):
     # The credentials are made up for the test.
     documents = spark.createDataFrame([(None, "password=abc123XYZ"), (None, "xoxb-0123456789ab"), (1, "none")], "doc_id long, text string")
