@@ -182,11 +182,15 @@ def _written(secrets: Column) -> Column:
         ":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
 
 
+def _count_of(rule: int) -> Column:
+    """How many secrets of a document are of this rule, by its place in the list."""
+    return F.size(F.filter("secrets", lambda s: s["rule"] == rule)).cast("long")
+
+
 def secrets_of_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Search all documents; counts and a digest cover the first three kinds, ``spans`` every kind."""
     found = find_secrets(read_table(spark, folder, "documents"))
     basic = F.filter("secrets", lambda s: s["rule"] < 3)
-    counts = [F.size(F.filter("secrets", lambda s, i=i: s["rule"] == i)).cast("long").alias(f"n_{RULES[i].kind}")
-              for i in range(3)]
+    counts = [_count_of(i).alias(f"n_{RULES[i].kind}") for i in range(3)]
     return found.select("doc_id", *counts, F.sha2(_written(basic), 256).alias("base_sha256"),
                         _written(F.col("secrets")).alias("spans"))

@@ -183,6 +183,14 @@ def test_secrets_of_rows_without_an_id(spark):
     assert found == ["assign", "chat_token"]
 
 
+def test_secrets_are_counted_by_kind(spark, tmp_path):
+    # The credentials are made up for the test.
+    text = "password=abc123XYZ token=abc123XYZ " + "0123456789abcdef" * 2
+    spark.createDataFrame([(1, text)], "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    row = secrets.secrets_of_documents(spark, str(tmp_path)).first()
+    assert (row.n_assign, row.n_access, row.n_hex) == (2, 0, 1)
+
+
 def test_long_lists_are_not_broadcast(spark):
     def joined(length):
         lists = spark.range(4).select(F.col("id").alias("of"), F.sequence(F.lit(1), F.lit(length)).alias("list"))
