@@ -150,7 +150,8 @@ def largest_products(queries: DataFrame, vectors: DataFrame, k: int) -> DataFram
         F.explode(F.sequence(F.lit(0), F.lit(slices - 1))).alias("slice"))
     buckets = _buckets(vectors.where(F.size("values") > 0), BUCKET_ROWS).withColumn(
         "slice", F.pmod(F.xxhash64("ids"), F.lit(slices)).cast("int"))
-    met = (buckets.join(asked, ["slice", "dimension"])
+    # Queries come once for each slice, which size estimates don't see: without the hint all of them are broadcast.
+    met = (buckets.join(asked.hint("merge"), ["slice", "dimension"])
            .sortWithinPartitions("slice", "dimension", "query_ids", F.desc("longest")))
     found = met.select("dimension", "query_ids", "queries", "ids", "data").mapInArrow(
         search, "query_id long, vec_id long, score long")

@@ -159,6 +159,15 @@ def test_few_labels_prove_cutoffs_for_each_language(spark):
     assert kept == {i for i, text, lang in rows if "#" not in text or lang == "it"}
 
 
+def test_queries_of_a_vector_search_are_not_broadcast(spark):
+    rows = [(i, [float(i % 7), float(i % 5)]) for i in range(50)]
+    vectors = vector_search.scaled(spark.createDataFrame(rows, "vec_id long, v array<double>"), "v", 1)
+    found = vector_search.largest_products(vectors.where("vec_id % 10 = 0"), vectors, 3)
+    assert found.count() == 15
+    found.collect()
+    assert "BroadcastHashJoin" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_secrets_have_their_places(spark):
     # The credentials are made up for the test.
     texts = {1: 'é Password = "abc123XYZ" x', 2: "key AKIA" + "A1" * 10, 3: "0123456789abcdef" * 2, 4: None, 5: "token=ab"}
