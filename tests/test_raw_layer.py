@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 
 from tessera.operators.envelope import fold_batches
 from tessera.operators.quality import multiset_difference
+from tessera import registry as R
 from tessera.plans import telemetry as T
+from tessera.plans.telemetry_runs import telemetry_stream_bronze_ingest
 
 T0 = dt.datetime(2026, 1, 1)
 
@@ -67,3 +69,12 @@ def test_lazy_typed_rows_equal_written_typed_table(spark, sf0001):
     diff = multiset_difference(written.select(*cols), lazy.select(*cols), "ONLY_WRITTEN", "ONLY_LAZY")
     assert diff.count() == 0
     assert written.count() == lazy.count() > 0
+
+
+def test_stream_reads_a_table_of_part_files(spark, tmp_path):
+    rows = spark.range(1, 5).select(
+        *[F.lit("1").alias(c) for c in R.CSV_COLUMNS], F.lit("a.zip").alias("source_archive"),
+        F.lit("20180101.csv").alias("source_file"), F.col("id").alias("source_row"), F.lit(T0).alias("ingested_at"))
+    rows.repartition(2).write.parquet(f"{tmp_path}/smart_records.parquet")
+    out = telemetry_stream_bronze_ingest(spark, str(tmp_path)).collect()
+    assert sorted(r["source_row"] for r in out) == [1, 2, 3, 4]
