@@ -6,6 +6,7 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from tessera.operators import features as FT
+from tessera.operators import quality as Q
 
 D0 = dt.date(2018, 1, 1)
 
@@ -93,3 +94,28 @@ def test_grain_reduced_to_smallest_record(spark):
     inputs = FT.FeatureInputs(inputs.fact.unionByName(dup), inputs.entities, inputs.events)
     out = FT.feature_table(inputs, SPEC).where(F.col("OBSERVATION_DATE") == day(1)).collect()
     assert len(out) == 1 and out[0]["MEASURE_VALUES"]["R_1"] == Decimal("99.000000")
+
+
+def test_large_values_are_summed_exactly(spark):
+    rows = [(n, Decimal(10 ** 20 + n)) for n in range(1, 9)]
+    base, _, _ = FT.labelled_base(_inputs(spark, rows), spec=SPEC)
+    a, b = ({r["SMART_DAILY_KEY"]: (r["WINDOW_MEANS"], r["MEAN_SHIFTS"]) for r in form(base, SPEC).collect()}
+            for form in (FT.rolling_features_long, FT.rolling_features))
+    assert a == b and len(a) == 8
+
+
+def test_invariants_count_rows_with_wrong_statistics(spark):
+    table = FT.feature_table(_inputs(spark, [(n, Decimal(n)) for n in range(1, 11)]), SPEC).localCheckpoint()
+    checks = [(k, Q.ERROR, v) for k, v in (Q.feature_invariant_predicates() | Q.paired_count_predicates(SPEC)).items()]
+
+    def violations(**maps):
+        changed = table.withColumns(maps)
+        return {r["check_name"]: r["violations"] for r in Q.count_checks(Q.aligned_features(changed, SPEC), checks).collect()}
+
+    other_order = F.map_from_entries(F.reverse(F.map_entries("WINDOW_COUNTS")))
+    assert set(violations(WINDOW_COUNTS=other_order).values()) == {0}
+    assert violations(VALID_FLAGS=F.transform_values("VALID_FLAGS", lambda k, v: F.lit(0)))["MEAN_PRESENCE"] == 10
+    high = F.transform_values("WINDOW_COUNTS", lambda k, v: F.when(k == "N_1_COUNT_7D", 8).otherwise(v))
+    found = violations(WINDOW_COUNTS=high)
+    assert found["COUNT_RANGE"] == found["PAIRED_COUNT_7D"] == 10 and found["PAIRED_COUNT_14D"] == 0
+    assert violations(MEAN_SHIFTS=F.map_filter("MEAN_SHIFTS", lambda k, v: k != "R_1_MEAN_SHIFT_7D"))["SHIFT_PRESENCE"] == 10
