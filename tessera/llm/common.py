@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.session import shared_dir
+from tessera.session import shared_dir, shuffles_released
 
 #: Words are runs of anything but space and the control characters tab to carriage return.
 WORD = r"[^\x20\x09-\x0D]+"
@@ -25,9 +25,11 @@ def saved(frame: DataFrame) -> DataFrame:
     """Write the rows once to the cluster's shared checkpoint folder and go on from there.
 
     Later steps reread them instead of computing them again, also after an executor is lost.
+    What was shuffled to make them is of no more use then, and is removed from the executors' disks.
     """
     shared_dir(frame.sparkSession)
-    return frame.checkpoint()
+    with shuffles_released(frame.sparkSession):
+        return frame.select("*").checkpoint()
 
 
 def with_small(large: DataFrame, small: DataFrame, condition: Column, how: str = "left") -> DataFrame:

@@ -36,13 +36,13 @@ def _bucket(word: Column) -> Column:
     return F.shiftrightunsigned(word, 64 - BUCKET_BITS).cast("int")
 
 
-def rarity_classes(lines: DataFrame) -> bytearray:
+def rarity_classes(documents: DataFrame) -> bytearray:
     """For each bucket of word hashes the class of its frequency, low for rare words.
 
     A frequent word lifts its bucket above the others.  There are as many counts however
     large the corpus, and they only serve to order words: any order gives right matches.
     """
-    words = lines.select(F.explode(F.split("content", SPACE)).alias("word"))
+    words = documents.select(F.explode(F.split("text", SPACE)).alias("word"))
     counts = words.groupBy(_bucket(F.xxhash64("word")).alias("bucket")).agg(F.count("*").alias("n"))
     rank = F.least(F.lit(CLASSES - 1), F.round(3 * F.log2("n")).cast("int"))
     packed = (counts.groupBy(F.shiftright("bucket", 10)).agg(F.collect_list(F.col("bucket") * CLASSES + rank).alias("ranks")))
@@ -73,6 +73,11 @@ def _marks(words: Column) -> Column:
         F.call_function("shiftleft", F.lit(1).cast("long"), word.bitwiseAND(63).cast("int"))))
 
 
+def _short(word: Column) -> Column:
+    """A word's lower bits, enough to meet by: chance meetings are few and fail the comparison."""
+    return word.bitwiseAND(0x7FFFFFFF).cast("int")
+
+
 def _least_overlap(a: Column, b: Column) -> Column:
     """How many words sets of these sizes must share to match."""
     return F.ceil((a + b) * (SIMILARITY / (1 + SIMILARITY)) - 1e-9)
@@ -85,26 +90,37 @@ def distinct_lines(lines: DataFrame, classes: bytearray) -> DataFrame:
     size = F.size("words")
     prefix = F.slice(_by_rarity(F.col("words"), classes), 1, size - F.ceil(size * SIMILARITY - 1e-9).cast("int") + 1)
     sets = words.select("key", F.struct("doc_id", "line").alias("place"), size.alias("size"),
-                        _marks(F.col("words")).alias("marks"), prefix.alias("prefix"))
+                        _marks(F.col("words")).alias("marks"), F.transform(prefix, _short).alias("prefix"))
     return sets.groupBy("key").agg(F.min("place").alias("first"), F.count("*").alias("times"), F.first("size").alias("size"),
                                    F.first("marks").alias("marks"), F.first("prefix").alias("prefix"))
 
 
+def postings(lines: DataFrame, word: Column, at: Column, unsettled: Column) -> DataFrame:
+    """What a line shows of itself at one ``word``, the one ``at`` this index of its set.
+
+    ``rest`` counts the words from there on.  ``shape`` is twice the size of the set, and one more
+    if the line is ``unsettled``: it still asks for an earlier line that it matches.
+    """
+    return lines.select(word.alias("word"), "first.doc_id", "first.line", (F.col("size") - at).alias("rest"),
+                        (2 * F.col("size") + unsettled.cast("int")).alias("shape"), "marks")
+
+
 def candidate_pairs(later: DataFrame, earlier: DataFrame) -> DataFrame:
-    """Pairs of places whose lines may match, the later one first.
+    """Pairs of places whose lines may match, an unsettled later one first.
 
-    Both sides are postings: a ``word``, its place ``at`` in the set, and the line's ``doc_id``,
-    ``line``, ``size`` and ``marks``.  A match must share one of their words.
+    Both sides are :func:`postings`; a match must share one of their words.  All conditions concern
+    both sides, so that Spark moves postings only once if they are compared with themselves.
     """
-    others = earlier.select("word", *[F.col(c).alias(f"other_{c}") for c in ("doc_id", "line", "size", "at", "marks")])
-    least = _least_overlap(F.col("size"), F.col("other_size"))
-    left = F.least(F.col("size") - F.col("at"), F.col("other_size") - F.col("other_at"))
-    apart = F.bit_count(F.col("marks").bitwiseXOR(F.col("other_marks")))
-    before = (F.col("other_doc_id") < F.col("doc_id")) | ((F.col("other_doc_id") == F.col("doc_id"))
-                                                          & (F.col("other_line") < F.col("line")))
-    possible = (before & (left >= least) & (F.col("size") + F.col("other_size") - apart >= 2 * least)
-                & (F.least("size", "other_size") >= SIMILARITY * F.greatest("size", "other_size") - 1e-9))
-    return later.join(others, "word").where(possible).select("doc_id", "line", "other_doc_id", "other_line").distinct()
+    a, b = ({c: F.col(f"{side}.{c}") for c in later.columns} for side in ("a", "b"))
+    size, other_size = F.shiftright(a["shape"], 1), F.shiftright(b["shape"], 1)
+    asks = a["shape"].bitwiseAND(1)
+    least = _least_overlap(size, other_size)
+    apart = F.bit_count(a["marks"].bitwiseXOR(b["marks"]))
+    before = (b["doc_id"] < a["doc_id"]) | ((b["doc_id"] == a["doc_id"]) & (b["line"] < a["line"]))
+    possible = (before & (asks * F.least(a["rest"], b["rest"]) >= least) & (size + other_size - apart >= 2 * least)
+                & (F.least(size, other_size) >= SIMILARITY * F.greatest(size, other_size) - 1e-9))
+    return (later.alias("a").join(earlier.alias("b"), (a["word"] == b["word"]) & possible)
+            .select(a["doc_id"], a["line"], b["doc_id"].alias("other_doc_id"), b["line"].alias("other_line")).distinct())
 
 
 def matching(pairs: DataFrame, documents: DataFrame) -> DataFrame:
@@ -133,15 +149,16 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
     there.  Only lines that this doesn't settle are compared with all that they meet.
     """
     lines = text_lines(documents)
-    sets = saved(distinct_lines(lines, rarity_classes(lines)))
-    line = ("first.doc_id", "first.line", "size", "marks")
-    lasts = sets.select(*line, F.element_at("prefix", -1).alias("word"), (F.size("prefix") - 1).alias("at"))
-    earliest = lasts.groupBy("word").agg(F.min(F.struct("doc_id", "line", "size", "marks", "at")).alias("set"))
-    variants = matching(candidate_pairs(lasts, earliest.select("word", "set.*")), documents)
-    postings = sets.select(*line, F.posexplode("prefix").alias("at", "word"))
-    unsettled = with_small(sets.select("*", "first.doc_id", "first.line"), variants.toDF("of", "at"),
-                           (F.col("doc_id") == F.col("of")) & (F.col("line") == F.col("at")), "left_anti")
-    others = matching(candidate_pairs(unsettled.select(*line, F.posexplode("prefix").alias("at", "word")), postings), documents)
+    sets = saved(distinct_lines(lines, rarity_classes(documents)))
+    lasts = postings(sets, F.element_at("prefix", -1), F.size("prefix") - 1, F.lit(True))
+    earliest = lasts.groupBy("word").agg(F.min(F.struct(*lasts.columns[1:])).alias("line"))
+    variants = matching(candidate_pairs(lasts, earliest.select("word", "line.*")), documents)
+    settled = variants.toDF("of", "at").withColumn("settled", F.lit(True))
+    marked = with_small(sets.select("first", "size", "marks", "prefix"), settled,
+                        (F.col("first.doc_id") == F.col("of")) & (F.col("first.line") == F.col("at")))
+    words = marked.select("first", "size", "marks", F.col("settled").isNull().alias("open"), F.posexplode("prefix").alias("at", "word"))
+    index = postings(words, F.col("word"), F.col("at"), F.col("open"))
+    others = matching(candidate_pairs(index, index), documents)
     near = variants.union(others).select(F.struct("doc_id", "line").alias("first"), F.lit(True).alias("near"))
     again = saved(sets.select("key", "first", "times").join(near, "first", "left").where("near or times > 1")
                   .select(F.col("key").alias("of"), "first", "near"))

@@ -6,6 +6,7 @@ import hashlib
 import os
 import random
 import re
+import time
 from collections import Counter
 
 import numpy as np
@@ -109,6 +110,26 @@ def test_lines_of_frequent_words_match_brute_force(spark):
     assert {r.doc_id for r in line_dedup.repeated_lines(documents).collect()} == expected
 
 
+def test_saved_rows_leave_no_shuffle_files(spark, shuffle_files):
+    before = shuffle_files()
+    rows = common.saved(spark.range(1000).groupBy((F.col("id") % 7).alias("k")).count())
+    deadline = time.time() + 20
+    while shuffle_files() - before and time.time() < deadline:
+        time.sleep(0.1)
+    assert not shuffle_files() - before
+    assert rows.count() == 7
+
+
+def test_postings_compared_with_themselves_move_once(spark):
+    documents = spark.createDataFrame([(i, f"a b c d e f g h i {i}") for i in range(5)], "doc_id long, text string")
+    sets = common.saved(line_dedup.distinct_lines(line_dedup.text_lines(documents), line_dedup.rarity_classes(documents)))
+    words = sets.select("first", "size", "marks", F.posexplode("prefix").alias("at", "word"))
+    index = line_dedup.postings(words, F.col("word"), F.col("at"), F.col("first.doc_id") != 3)
+    pairs = line_dedup.candidate_pairs(index, index)
+    assert {r.doc_id for r in pairs.collect()} == {1, 2, 4}
+    assert "ReusedExchange" in pairs._jdf.queryExecution().executedPlan().toString()
+
+
 def test_mix_meets_targets(documents, texts):
     rows = mixing.mix_sizes(documents).collect()
     assert {r.doc_id: r["size"] for r in rows} == {i: len((t or "").split()) for i, t in texts.items()}
