@@ -1,6 +1,7 @@
 """Raw-layer upsert rules, incremental typing and reruns."""
 
 import datetime as dt
+import time
 
 from pyspark.sql import functions as F
 
@@ -9,6 +10,7 @@ from tessera.operators.quality import multiset_difference
 from tessera import registry as R
 from tessera.plans import telemetry as T
 from tessera.plans.telemetry_runs import telemetry_stream_bronze_ingest
+from tessera.sources.tables import TableStore
 
 T0 = dt.datetime(2026, 1, 1)
 
@@ -78,3 +80,16 @@ def test_stream_reads_a_table_of_part_files(spark, tmp_path):
     rows.repartition(2).write.parquet(f"{tmp_path}/smart_records.parquet")
     out = telemetry_stream_bronze_ingest(spark, str(tmp_path)).collect()
     assert sorted(r["source_row"] for r in out) == [1, 2, 3, 4]
+
+
+def test_written_tables_leave_no_shuffle_files(spark, shuffle_files, tmp_path):
+    before = shuffle_files()
+    rows = spark.range(1000).groupBy((F.col("id") % 7).alias("k")).count()
+    store = TableStore(spark, str(tmp_path))
+    store.stage(rows, "silver", "staged", "once")
+    store.merge_partitions(rows, "silver", "merged", "k")
+    deadline = time.time() + 20
+    while shuffle_files() - before and time.time() < deadline:
+        time.sleep(0.1)
+    assert not shuffle_files() - before
+    assert store.read("silver", "merged").count() == 7
