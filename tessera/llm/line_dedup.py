@@ -15,8 +15,10 @@ from tessera.llm.common import SPACE, WORD, read_table, saved, with_small
 
 SIMILARITY = 0.8
 #: Words are counted by this many bits of their hash, and the counts ranked in so many classes.
-BUCKET_BITS = 20
+BUCKET_BITS = 18
 CLASSES = 128
+#: Near copies are first looked for among lines with the same so many words at one end.
+END_WORDS = 5
 BLANKS = " \t\n\v\f\r"
 
 
@@ -78,6 +80,11 @@ def _short(word: Column) -> Column:
     return word.bitwiseAND(0x7FFFFFFF).cast("int")
 
 
+def _ends(content: Column) -> Column:
+    """Hashes of a line's first and its last few words; a near copy mostly keeps one of the two."""
+    return F.array(*[_short(F.xxhash64(F.substring_index(content, " ", n))) for n in (END_WORDS, -END_WORDS)])
+
+
 def _least_overlap(a: Column, b: Column) -> Column:
     """How many words sets of these sizes must share to match."""
     return F.ceil((a + b) * (SIMILARITY / (1 + SIMILARITY)) - 1e-9)
@@ -85,14 +92,15 @@ def _least_overlap(a: Column, b: Column) -> Column:
 
 def distinct_lines(lines: DataFrame, classes: bytearray) -> DataFrame:
     """One row per different line: ``key``, its ``first`` place, how many ``times`` it occurs, the
-    ``size`` of its word set, their ``marks``, and the ``prefix`` in which it meets lines like it."""
-    words = lines.select("doc_id", "line", F.xxhash64("content").alias("key"), word_set(F.col("content")).alias("words"))
+    ``size`` of its word set, their ``marks``, the ``prefix`` in which it meets lines like it, and its ``ends``."""
+    words = lines.select("doc_id", "line", F.xxhash64("content").alias("key"), word_set(F.col("content")).alias("words"),
+                         _ends(F.col("content")).alias("ends"))
     size = F.size("words")
     prefix = F.slice(_by_rarity(F.col("words"), classes), 1, size - F.ceil(size * SIMILARITY - 1e-9).cast("int") + 1)
     sets = words.select("key", F.struct("doc_id", "line").alias("place"), size.alias("size"),
-                        _marks(F.col("words")).alias("marks"), F.transform(prefix, _short).alias("prefix"))
+                        _marks(F.col("words")).alias("marks"), F.transform(prefix, _short).alias("prefix"), "ends")
     return sets.groupBy("key").agg(F.min("place").alias("first"), F.count("*").alias("times"), F.first("size").alias("size"),
-                                   F.first("marks").alias("marks"), F.first("prefix").alias("prefix"))
+                                   F.first("marks").alias("marks"), F.first("prefix").alias("prefix"), F.first("ends").alias("ends"))
 
 
 def postings(lines: DataFrame, word: Column, at: Column, unsettled: Column) -> DataFrame:
@@ -106,7 +114,7 @@ def postings(lines: DataFrame, word: Column, at: Column, unsettled: Column) -> D
 
 
 def candidate_pairs(later: DataFrame, earlier: DataFrame) -> DataFrame:
-    """Pairs of places whose lines may match, an unsettled later one first.
+    """Pairs of places whose lines may match, an unsettled later one first, and how far ``apart`` their marks are.
 
     Both sides are :func:`postings`; a match must share one of their words.  All conditions concern
     both sides, so that Spark moves postings only once if they are compared with themselves.
@@ -120,12 +128,12 @@ def candidate_pairs(later: DataFrame, earlier: DataFrame) -> DataFrame:
     possible = (before & (asks * F.least(a["rest"], b["rest"]) >= least) & (size + other_size - apart >= 2 * least)
                 & (F.least(size, other_size) >= SIMILARITY * F.greatest(size, other_size) - 1e-9))
     return (later.alias("a").join(earlier.alias("b"), (a["word"] == b["word"]) & possible)
-            .select(a["doc_id"], a["line"], b["doc_id"].alias("other_doc_id"), b["line"].alias("other_line")).distinct())
+            .select(a["doc_id"], a["line"], b["doc_id"].alias("other_doc_id"), b["line"].alias("other_line"),
+                    apart.alias("apart")).distinct())
 
 
-def matching(pairs: DataFrame, documents: DataFrame) -> DataFrame:
-    """``doc_id`` and ``line`` of every pair's later line, if the two are similar enough by all their words."""
-    pairs = saved(pairs)
+def asked_lines(pairs: DataFrame, documents: DataFrame) -> DataFrame:
+    """``doc_id``, ``line``, hashed ``words`` and :func:`_fine_marks` of all lines in the pairs."""
     others = pairs.select(F.col("other_doc_id").alias("doc_id"), F.col("other_line").alias("line"))
     asked = saved(pairs.select("doc_id", "line").union(others).groupBy(F.col("doc_id").alias("of"))
                   .agg(F.collect_set("line").alias("asked")))
@@ -133,26 +141,65 @@ def matching(pairs: DataFrame, documents: DataFrame) -> DataFrame:
     # Other lines are emptied, so that only the wanted ones are cut into words and moved.
     lines = F.transform(F.split("text", "\n"), lambda x, i: F.when(F.array_contains("asked", i), x).otherwise(""))
     texts = texts.select("doc_id", F.array_join(lines, "\n").alias("text"))
-    contents = saved(text_lines(texts).select("doc_id", "line", word_set(F.col("content")).alias("words")))
-    both = (pairs.join(contents, ["doc_id", "line"])
-            .join(contents.toDF("other_doc_id", "other_line", "others"), ["other_doc_id", "other_line"]))
+    words = text_lines(texts).select("doc_id", "line", word_set(F.col("content")).alias("words"))
+    return saved(words.withColumn("marks", _fine_marks(F.col("words"))))
+
+
+def _fine_marks(words: Column) -> Column:
+    """Marks of the words in each of four groups, which also tell long lines apart."""
+    return F.array(*[_marks(F.filter(words, lambda w: F.shiftright(w, 6).bitwiseAND(3) == group)) for group in range(4)])
+
+
+def _both(pairs: DataFrame, lines: DataFrame, column: str) -> DataFrame:
+    """The pairs with one column of both lines, the other line's named ``others``."""
+    return (pairs.join(lines.select("doc_id", "line", column), ["doc_id", "line"])
+            .join(lines.select(F.col("doc_id").alias("other_doc_id"), F.col("line").alias("other_line"),
+                               F.col(column).alias("others")), ["other_doc_id", "other_line"]))
+
+
+def similar(pairs: DataFrame, lines: DataFrame) -> DataFrame:
+    """``doc_id`` and ``line`` of every pair's later line, if the two are similar enough by all their words."""
     overlap = F.size(F.array_intersect("words", "others"))
-    return saved(both.where(overlap >= _least_overlap(F.size("words"), F.size("others"))).select("doc_id", "line").distinct())
+    both = _both(pairs, lines, "words").where(overlap >= _least_overlap(F.size("words"), F.size("others")))
+    return saved(both.select("doc_id", "line").distinct())
+
+
+def matching(pairs: DataFrame, documents: DataFrame) -> DataFrame:
+    """``doc_id`` and ``line`` of every later line that is similar enough to one of its earlier ones.
+
+    Each line is first compared with the one whose marks are closest, which settles nearly all
+    that have a match.  So a group of near copies costs one comparison a line, not one a pair.
+    Only lines without a match there are compared with the others that finer marks still allow.
+    """
+    pairs = saved(pairs)
+    lines = asked_lines(pairs, documents)
+    closest = (pairs.groupBy("doc_id", "line").agg(F.min(F.struct("apart", "other_doc_id", "other_line")).alias("other"))
+               .select("doc_id", "line", "other.other_doc_id", "other.other_line"))
+    found = similar(closest, lines)
+    rest = pairs.join(found, ["doc_id", "line"], "left_anti").drop("apart")
+    sized = lines.select("doc_id", "line", F.struct(F.size("words").alias("size"), "marks").alias("sketch"))
+    a, b = F.col("sketch"), F.col("others")
+    apart = sum(F.bit_count(a["marks"][i].bitwiseXOR(b["marks"][i])) for i in range(4))
+    allowed = a["size"] + b["size"] - apart >= 2 * _least_overlap(a["size"], b["size"])
+    rest = saved(_both(rest, sized, "sketch").where(allowed).select(rest.columns))
+    places = rest.select(F.struct("doc_id", "line").alias("place")).union(rest.select(F.struct("other_doc_id", "other_line")))
+    wanted = with_small(lines, places.distinct(), F.struct("doc_id", "line") == F.col("place"), "left_semi")
+    return found.union(similar(rest, wanted))
 
 
 def repeated_lines(documents: DataFrame) -> DataFrame:
     """``doc_id`` and ``line`` of every line that matches one before it.
 
     Before means in a document with a smaller id, or further up in the same one.  An earlier
-    line counts whether or not it is removed itself.  Variants of a line mostly agree in the last
-    word of their prefixes, so lines are first compared with the earliest one that has the same
-    there.  Only lines that this doesn't settle are compared with all that they meet.
+    line counts whether or not it is removed itself.  Near copies mostly begin or end alike, so
+    lines are first compared with the earliest ones that do.  That settles most of a large group
+    without listing its pairs; only the lines left over look for a match among all that they meet.
     """
     lines = text_lines(documents)
     sets = saved(distinct_lines(lines, rarity_classes(documents)))
-    lasts = postings(sets, F.element_at("prefix", -1), F.size("prefix") - 1, F.lit(True))
-    earliest = lasts.groupBy("word").agg(F.min(F.struct(*lasts.columns[1:])).alias("line"))
-    variants = matching(candidate_pairs(lasts, earliest.select("word", "line.*")), documents)
+    ends = postings(sets.select("first", "size", "marks", F.explode("ends").alias("end")), F.col("end"), F.lit(0), F.lit(True))
+    earliest = ends.groupBy("word").agg(F.min(F.struct(*ends.columns[1:])).alias("line"))
+    variants = matching(candidate_pairs(ends, earliest.select("word", "line.*")), documents)
     settled = variants.toDF("of", "at").withColumn("settled", F.lit(True))
     marked = with_small(sets.select("first", "size", "marks", "prefix"), settled,
                         (F.col("first.doc_id") == F.col("of")) & (F.col("first.line") == F.col("at")))

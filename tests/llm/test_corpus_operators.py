@@ -110,6 +110,22 @@ def test_lines_of_frequent_words_match_brute_force(spark):
     assert {r.doc_id for r in line_dedup.repeated_lines(documents).collect()} == expected
 
 
+def test_near_copies_are_not_compared_in_all_pairs(spark, monkeypatch):
+    words = [f"w{i}" for i in range(40)]
+    lines = [" ".join([*words[:20], f"own{i}", *words[20:]]) for i in range(60)]
+    sizes = []
+
+    def counted(frame):
+        rows = common.saved(frame)
+        sizes.append(rows.count())
+        return rows
+
+    monkeypatch.setattr(line_dedup, "saved", counted)
+    found = line_dedup.repeated_lines(spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string"))
+    assert {r.doc_id for r in found.collect()} == set(range(1, 60))
+    assert max(sizes) <= 2 * len(lines)
+
+
 def test_saved_rows_leave_no_shuffle_files(spark, shuffle_files):
     before = shuffle_files()
     rows = common.saved(spark.range(1000).groupBy((F.col("id") % 7).alias("k")).count())
